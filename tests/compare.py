@@ -23,14 +23,20 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict().values())
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        if pd.isna(v):
+            return None
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return pd.Timestamp(v).tz_convert("UTC").tz_localize(None)
     if isinstance(v, np.generic):
