@@ -14,16 +14,22 @@ restart at each segment: the offset of a segment is read off its first row.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velocitas.session import shared_dir, shuffle_partitions
 
+# Ship this module's functions with the tasks that run them, so Python
+# workers do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _local_sums(sum_cols: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
