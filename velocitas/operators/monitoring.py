@@ -217,7 +217,7 @@ def alert_states(per_minute: DataFrame, limit: float, severity: str) -> DataFram
     )
 
 
-def _minutes(span: DataFrame) -> DataFrame:
+def evaluation_minutes(span: DataFrame) -> DataFrame:
     """Every whole minute from one minute after the first row's minute to two after the last's.
 
     The span is one aggregated row; the minutes are generated as a
@@ -237,7 +237,7 @@ def high_latency_alert(log: DataFrame, limit_ms: float = 300.0) -> DataFrame:
     counted = successful_scores(log).dropDuplicates(["id"])
     span = counted.agg(F.min(F.unix_micros("ts")).alias("first_us"), F.max(F.unix_micros("ts")).alias("last_us"))
     p95 = latency_p95_windows(log).select(F.unix_micros("window_end").alias("eval_us"), F.col("p95_ms").alias("value"))
-    per_minute = _minutes(span).join(p95, "eval_us", "left")
+    per_minute = evaluation_minutes(span).join(p95, "eval_us", "left")
     return alert_states(per_minute, limit_ms, "warning")
 
 
@@ -248,7 +248,7 @@ def fraud_spike_alert(decisions: DataFrame, limit: float = 2.0) -> DataFrame:
     rates = fraud_windows(decisions).select(
         epoch_micros("window_end").alias("eval_us"), F.col("rate").alias("value")
     )
-    per_minute = _minutes(span).join(rates, "eval_us", "left").select(
+    per_minute = evaluation_minutes(span).join(rates, "eval_us", "left").select(
         "eval_us", F.coalesce("value", F.lit(0.0)).alias("value")
     )
     return alert_states(per_minute, limit, "critical")
