@@ -82,6 +82,24 @@ def newest(df: DataFrame, n: int) -> DataFrame:
     return run.filter(F.col("_pos") <= n).withColumnRenamed("_pos", "recency_rank").drop("_total")
 
 
+def newest_cut(df: DataFrame, n: int) -> tuple | None:
+    """The (ts, id) of the n-th newest row, or None when n is 0 or the table has fewer rows.
+
+    Rows at or after the cut in (ts, id) order are the newest n; the rest are
+    older.  Only the narrow (ts, id) projection is ranked and one row returns.
+    """
+    if n <= 0:
+        return None
+    row = newest(df.select("ts", "id"), n).filter(F.col("recency_rank") == n).select("ts", "id").first()
+    total_is_small = row is None
+    return None if total_is_small else (row["ts"], row["id"])
+
+
+def at_or_after(cut: tuple) -> Column:
+    ts, rid = cut
+    return (F.col("ts") > F.lit(ts)) | ((F.col("ts") == F.lit(ts)) & (F.col("id") >= F.lit(rid)))
+
+
 def card_order(df: DataFrame) -> DataFrame:
     """``pos`` over (card_id, ts, id) for the whole table and ``card_pos`` within the card."""
     run = ordered_running(df, ["card_id", "ts", "id"], segment=["card_id"])
