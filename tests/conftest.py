@@ -5,8 +5,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers start from this environment; let them import the package.
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
     work = tempfile.mkdtemp(prefix="velocitas-tests-")
     session = (
         SparkSession.builder.master("local[8]")
