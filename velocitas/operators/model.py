@@ -66,7 +66,7 @@ def booster(settings: BoostingSettings, rounds: int) -> GBTClassifier:
         subsamplingRate=1.0,
         seed=settings.seed,
         checkpointInterval=10,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
     )
 
 

@@ -22,20 +22,32 @@ def validated_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.validate_requests(requests)
 
 
-def validate_score_requests(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Accept or reject each request, quarantining rejects with their reason."""
-    checked = validated_requests(spark, tables_dir).select("req_id", "received_at", "body", "accepted", "reject_reason", "card_id", "amount")
-    path = quarantine or artifact_dir(spark, "request-quarantine", tables_dir)
-    checked.filter(~F.col("accepted")).select("req_id", "received_at", "body", "reject_reason").write.mode(
-        "overwrite"
-    ).parquet(path)
-    return checked.select("req_id", "accepted", "reject_reason", "card_id", "amount")
+def request_verdicts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Validate every distinct request once and write the verdicts, partitioned by ``accepted``.
+
+    The ``accepted=false`` partition is the quarantine: rejected requests with
+    their body and first reason.  Writing once also keeps the validation
+    expression from being re-evaluated inside later filters.
+    """
+    path = output or artifact_dir(spark, "request-verdicts", tables_dir)
+    checked = validated_requests(spark, tables_dir)
+    inputs = [c for c in checked.columns if c.startswith("_in_")]
+    checked.select(
+        "req_id", "received_at", "body", "accepted", "reject_reason", "card_id", "amount", *inputs
+    ).write.mode("overwrite").partitionBy("accepted").parquet(path)
+    return spark.read.parquet(path).withColumn("accepted", F.col("accepted").cast("boolean"))
+
+
+def validate_score_requests(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Accept or reject each request; rejects are quarantined with their reason."""
+    verdicts = request_verdicts(spark, tables_dir, output)
+    return verdicts.select("req_id", "accepted", "reject_reason", "card_id", "amount")
 
 
 def request_feature_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model's 35-value input per accepted request, with absent fields as 0.0."""
-    checked = validated_requests(spark, tables_dir).filter("accepted")
-    return checked.select("req_id", "card_id", "amount", R.request_features(checked).alias("features"))
+    accepted = request_verdicts(spark, tables_dir).filter(F.col("accepted"))
+    return accepted.select("req_id", "card_id", "amount", R.request_features(accepted).alias("features"))
 
 
 # ---------------------------------------------------------------- reference SQL

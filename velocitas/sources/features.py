@@ -16,6 +16,10 @@ def write_feature_table(features: DataFrame, path: str, *, replace_days_only: bo
     overwrite), which is how a period refresh swaps in its slice.
     """
     out = features.select(*FEATURE_TABLE_COLUMNS).withColumn("day", F.to_date("ts"))
+    # Range-partition on (day, card_id) so each task writes one or two day
+    # folders instead of a file per day; a busy day still spans many tasks.
+    parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    out = out.repartitionByRange(parts, "day", "card_id")
     writer = out.write.mode("overwrite").partitionBy("day")
     if replace_days_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
