@@ -60,6 +60,8 @@ def _close(a, b, rel=1e-9, abs_tol=1e-9):
 
 
 def assert_same(spark_df, con, sql: str, key: list[str], rel=1e-9, abs_tol=1e-9):
+    if not key:
+        key = [c for c, t in spark_df.dtypes if t not in ("double", "float") and not t.startswith(("array", "struct"))]
     got = spark_df.toPandas()
     want = con.execute(sql).df()
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))

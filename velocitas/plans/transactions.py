@@ -112,8 +112,48 @@ def assign_pseudo_card_ids(spark: SparkSession, tables_dir: str, seed: int = 42,
     return tx.select("id", pseudo_card_id(F.col("id"), seed, n_cards).alias("pseudo_card_id"))
 
 
+def hot_card_report(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Cards holding at least ``min_share`` of all transactions, with their busiest hour.
+
+    A card this busy would overload a task if its rows were processed
+    together, which is why the velocity sweep slices cards by the hour; the
+    busiest hour shows the size of the largest slice.  At most ``1 / min_share``
+    cards qualify, so the report stays small.
+    """
+    tx = read_transactions(spark, tables_dir)
+    hour = F.date_trunc("hour", "ts")
+    per_hour = tx.groupBy("card_id", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    per_card = per_hour.groupBy("card_id").agg(
+        F.sum("n").alias("n_rows"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.max("n").alias("busiest_hour_rows"),
+    )
+    total = tx.count()
+    return per_card.filter(F.col("n_rows") >= F.lit(min_share * total)).select(
+        "card_id",
+        F.col("n_rows").cast("long").alias("n_rows"),
+        (F.col("n_rows") / F.lit(float(total))).alias("share"),
+        "first_ts",
+        "last_ts",
+        F.col("busiest_hour_rows").cast("long").alias("busiest_hour_rows"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
+HOT_CARD_REPORT_SQL = """
+WITH h AS (SELECT card_id, date_trunc('hour', ts) AS hr, count(*) AS n FROM transactions_raw GROUP BY 1, 2),
+     c AS (SELECT card_id, count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts FROM transactions_raw GROUP BY 1),
+     b AS (SELECT card_id, max(n) AS busiest FROM h GROUP BY 1)
+SELECT c.card_id, c.n_rows::BIGINT AS n_rows, c.n_rows / (SELECT count(*) FROM transactions_raw) AS share,
+       c.first_ts, c.last_ts, b.busiest::BIGINT AS busiest_hour_rows
+FROM c JOIN b USING (card_id)
+WHERE c.n_rows >= 0.01 * (SELECT count(*) FROM transactions_raw)
+"""
+
 TRANSACTIONS_SUMMARY_SQL = """
 SELECT count(*)::BIGINT AS n_rows, count(label)::BIGINT AS n_labelled,
        count(*) FILTER (WHERE label = 1)::BIGINT AS n_fraud,
