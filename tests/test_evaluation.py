@@ -108,3 +108,12 @@ def test_stratified_split_sizes_and_reproducibility(spark, sf001):
         for part in ("validation", "test"):
             assert abs(sizes.get((label, part), 0) - 0.1 * c) <= 1
     assert a.count() == tx.count() == a.select("id").distinct().count()
+
+
+def test_binned_auc_is_close_to_exact(spark, sf001):
+    tx = spark.read.parquet(f"{sf001}/transactions_raw.parquet")
+    rows = tx.select(F.coalesce("label", F.lit(0)).alias("y"), (F.abs("amount") / (F.abs("amount") + 100)).alias("s"))
+    exact = E.roc_auc(rows).first()
+    binned = E.roc_auc_binned(rows).first()
+    assert (binned["n_pos"], binned["n_neg"]) == (exact["n_pos"], exact["n_neg"])
+    assert abs(binned["roc_auc"] - exact["roc_auc"]) <= 0.01

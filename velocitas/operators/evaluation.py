@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -195,8 +196,9 @@ def roc_auc_binned(df: DataFrame, *, label: str = "y", score: str = "s", bins: i
     """
     rows = _binary(df, label).filter(F.col(score).isNotNull() & ~F.isnan(score))
     edges = sorted(set(rows.approxQuantile(score, [i / bins for i in range(1, bins)], relative_error)))
-    edge_array = F.array(*[F.lit(float(e)) for e in edges]) if edges else F.array().cast("array<double>")
-    binned = rows.withColumn("_b", F.size(F.filter(edge_array, lambda e: e <= F.col(score)))).groupBy("_b").agg(
+    splits = [float("-inf"), *[float(e) for e in edges], float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol=score, outputCol="_b")
+    binned = bucketizer.transform(rows).groupBy("_b").agg(
         F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_n")
     )
     lower = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

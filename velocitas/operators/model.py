@@ -75,13 +75,6 @@ def fit_model(train: DataFrame, settings: BoostingSettings, rounds: int, feature
     return Pipeline(stages=[assembler(features), booster(settings, rounds)]).fit(train)
 
 
-def balanced_weight(df: DataFrame, label: str = "label") -> DataFrame:
-    """Add ``weight = n / (2 * rows of the row's class)``, computed on ``df`` itself."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
-    total = df.count()
-    return df.join(F.broadcast(counts), label).withColumn("weight", F.lit(float(total)) / (F.lit(2.0) * F.col("_c"))).drop("_c")
-
-
 def score(model: PipelineModel, df: DataFrame, out: str = "score") -> DataFrame:
     """Add the fraud probability of each row (inputs must be filled, no nulls or NaN)."""
     scored = model.transform(df)

@@ -128,10 +128,10 @@ def _clean(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
 
-_WINDOW_ROWS = f"""
+_WINDOW_ROWS_FROM = f"""
     t AS (SELECT id, ts, card_id, {_US} AS us, {_clean('amount')} AS amount,
                  {', '.join(f'{_clean(c)} AS {c}' for c in COMPONENTS)},
-                 COALESCE(label, 0) AS label FROM transactions_raw),
+                 COALESCE(label, 0) AS label FROM {{source}}),
     w AS (SELECT a.id,
              CAST(count(*) FILTER (WHERE b.us > a.us - 3600000000) AS DOUBLE) AS tx_count_1h,
              CAST(count(*) FILTER (WHERE b.us > a.us - 86400000000) AS DOUBLE) AS tx_count_24h,
@@ -144,14 +144,18 @@ _WINDOW_ROWS = f"""
           GROUP BY a.id),
     g AS (SELECT id, (us - LAG(us) OVER (PARTITION BY card_id ORDER BY us, id)) / 1e6 AS gap FROM t)"""
 
-_FEATURE_SELECT = f"""
+_WINDOW_ROWS = _WINDOW_ROWS_FROM.format(source="transactions_raw")
+
+_FEATURE_SELECT_GAP = f"""
     SELECT t.id, t.ts, t.card_id, t.label, t.amount, {', '.join('t.' + c for c in COMPONENTS)},
-           LEAST(GREATEST(COALESCE(g.gap, 999999.0), 0.0), 999999.0) AS time_since_prev_tx,
+           {{gap}} AS time_since_prev_tx,
            w.tx_count_1h, w.tx_count_24h, w.amount_sum_1h, w.amount_sum_24h,
            CASE WHEN w.amount_avg_7d + 0.000001 = 0 THEN 0.0
                 ELSE COALESCE(t.amount / (w.amount_avg_7d + 0.000001), 0.0) END AS amount_vs_avg_7d
     FROM t JOIN w USING (id) JOIN g USING (id)"""
 
+_FEATURE_SELECT = _FEATURE_SELECT_GAP.format(gap="LEAST(GREATEST(COALESCE(g.gap, 999999.0), 0.0), 999999.0)")
+
 TIME_SINCE_PREV_TX_SQL = f"""
 WITH {_WINDOW_ROWS}
 SELECT id, LEAST(GREATEST(COALESCE(gap, 999999.0), 0.0), 999999.0) AS time_since_prev_tx FROM g
@@ -186,3 +190,9 @@ FEATURE_VECTORS_SQL = f"""
 WITH {_WINDOW_ROWS}, f AS ({_FEATURE_SELECT})
 SELECT id, label, [{', '.join(f'COALESCE({c}, 0.0)' for c in MODEL_FEATURES)}] AS features FROM f
 """
+
+DRIFT_CURRENT_FEATURES_SQL = f"""
+WITH newest AS (SELECT * FROM transactions_raw ORDER BY ts DESC, id DESC LIMIT 20000),
+{_WINDOW_ROWS_FROM.format(source="newest")}
+{_FEATURE_SELECT_GAP.format(gap="GREATEST(COALESCE(g.gap, 0.0), 0.0)")}
+"""
