@@ -34,3 +34,9 @@ def floor_to(us: Column, step_seconds: int) -> Column:
     """Floor epoch microseconds to a whole multiple of ``step_seconds``."""
     step = F.lit(step_seconds * MICROS)
     return us - F.pmod(us, step)
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so no time zone is involved."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

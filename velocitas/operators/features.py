@@ -22,17 +22,21 @@ def build_features(
     first_gap: float = FIRST_GAP,
     gap_cap: float | None = GAP_CAP,
     bucket_seconds: int = 3600,
+    keep_raw_label: bool = False,
 ) -> DataFrame:
     """One feature row per transaction: keys, label, amount, v1..v28 and velocity.
 
     NaN amounts and components become null, an unknown label becomes 0, and
     the velocity features follow :func:`velocity_features`.  Training uses the
-    defaults; the drift report passes ``first_gap=0.0, gap_cap=None``.
+    defaults; the drift report passes ``first_gap=0.0, gap_cap=None``.  With
+    ``keep_raw_label`` the stored label (null when unknown) rides along as
+    ``raw_label``, for jobs that must leave unknown labels out.
     """
+    extra = ["raw_label"] if keep_raw_label else []
     tx = nan_to_null(tx.select("id", "ts", "card_id", "amount", *COMPONENTS, "label"))
-    tx = tx.withColumn("label", clean_label())
+    tx = tx.withColumns({"raw_label": F.col("label").cast("int"), "label": clean_label()})
     feats = velocity_features(tx, first_gap=first_gap, gap_cap=gap_cap, bucket_seconds=bucket_seconds)
-    return feats.select(*FEATURE_TABLE_COLUMNS)
+    return feats.select(*FEATURE_TABLE_COLUMNS, *extra)
 
 
 def feature_array(df: DataFrame, features: list[str] = MODEL_FEATURES) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velocitas.functions.time import ntz_literal
 from velocitas.operators.ordering import ordered_running
 
 # Up to this many rows, "newest n" is a top-k (each task keeps n rows);
@@ -38,7 +39,7 @@ def chronological_holdout(df: DataFrame, train_fraction: float = 0.8) -> DataFra
     if start is None:
         return df.limit(0)
     ts, rid = start
-    return df.filter((F.col("ts") > F.lit(ts)) | ((F.col("ts") == F.lit(ts)) & (F.col("id") >= F.lit(rid))))
+    return df.filter(at_or_after((ts, rid)))
 
 
 def split_hash(seed: int, col: str = "id") -> Column:
@@ -96,8 +97,10 @@ def newest_cut(df: DataFrame, n: int) -> tuple | None:
 
 
 def at_or_after(cut: tuple) -> Column:
+    """Rows at or after ``cut`` = (ts, id) in (ts, id) order."""
     ts, rid = cut
-    return (F.col("ts") > F.lit(ts)) | ((F.col("ts") == F.lit(ts)) & (F.col("id") >= F.lit(rid)))
+    at = ntz_literal(ts)
+    return (F.col("ts") > at) | ((F.col("ts") == at) & (F.col("id") >= F.lit(rid)))
 
 
 def card_order(df: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from velocitas.columns import COMPONENTS, FEATURE_TABLE_COLUMNS, MODEL_FEATURES, WEEK
 from velocitas.operators.features import build_features, feature_array
+from velocitas.functions.time import ntz_literal
 from velocitas.operators.velocity import velocity_features
 from velocitas.session import artifact_dir
 from velocitas.sources.features import write_feature_table
@@ -101,14 +102,14 @@ def velocity_features_for_period(
     if day_end < end_t:
         day_end += dt.timedelta(days=1)
     tx = read_transactions(spark, tables_dir).filter(
-        (F.col("ts") >= F.lit(day_start - lookback)) & (F.col("ts") < F.lit(day_end))
+        (F.col("ts") >= ntz_literal(day_start - lookback)) & (F.col("ts") < ntz_literal(day_end))
     )
-    refreshed = build_features(tx).filter(F.col("ts") >= F.lit(day_start))
+    refreshed = build_features(tx).filter(F.col("ts") >= ntz_literal(day_start))
     path = output or feature_table_path(spark, tables_dir)
     write_feature_table(refreshed, path, replace_days_only=True)
     return (
         spark.read.parquet(path)
-        .filter((F.col("ts") >= F.lit(start_t)) & (F.col("ts") < F.lit(end_t)))
+        .filter((F.col("ts") >= ntz_literal(start_t)) & (F.col("ts") < ntz_literal(end_t)))
         .select(*FEATURE_TABLE_COLUMNS)
     )
 

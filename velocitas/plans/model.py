@@ -50,9 +50,9 @@ def policy_dir(spark: SparkSession, tables_dir: str) -> str:
     return artifact_dir(spark, "fraud-policy", _source_key(tables_dir))
 
 
-def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_features(spark: SparkSession, tables_dir: str, keep_raw_label: bool = False) -> DataFrame:
     """The feature rows of every transaction with the model inputs filled (null and NaN as 0.0)."""
-    return fill_model_inputs(build_features(read_transactions(spark, tables_dir)))
+    return fill_model_inputs(build_features(read_transactions(spark, tables_dir), keep_raw_label=keep_raw_label))
 
 
 def prepare_training_rows(spark: SparkSession, tables_dir: str, out: str, seed: int = 42) -> DataFrame:
@@ -211,11 +211,10 @@ def model_quality_drift(spark: SparkSession, tables_dir: str, split_ts: str = "2
     """Quality of the saved model on the baseline and current sides at the policy threshold."""
     model = load_model(spark, tables_dir)
     threshold = stored_policy(spark, tables_dir).first()["best_threshold"]
-    tx = read_transactions(spark, tables_dir).select("id", "label")
-    scored = M.score(model, model_features(spark, tables_dir)).select("id", "ts", "score")
-    rows = scored.join(tx, "id").filter(F.col("label").isin(0, 1)).select(
+    scored = M.score(model, model_features(spark, tables_dir, keep_raw_label=True))
+    rows = scored.filter(F.col("raw_label").isin(0, 1)).select(
         F.when(F.col("ts") < F.lit(split_ts).cast("timestamp_ntz"), F.lit(BASELINE)).otherwise(F.lit(CURRENT)).alias("side"),
-        F.col("label").alias("y"),
+        F.col("raw_label").alias("y"),
         F.col("score").alias("s"),
     )
     return E.quality_by_side(rows, threshold)

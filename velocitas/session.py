@@ -33,9 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} must name a shared folder on a cluster session"
         )
     path = tempfile.mkdtemp(prefix="velocitas-")
-    spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
