@@ -135,3 +135,24 @@ def test_score_at_threshold_is_fraud(spark):
 
 def test_bodies_are_json_as_written():
     assert json.loads(BODIES[17])["card_id"] == "  7 "
+
+
+def test_csv_export_lines_are_numbered_in_file_order(spark, tmp_path):
+    from velocitas.sources.export import read_card_export_csv
+
+    # Made-up export files for the test; the second has a dirty row.
+    header = "Time," + ",".join(f"V{i}" for i in range(1, 29)) + ",Amount,Class"
+    rows_a = [f"{t}," + ",".join(["0.5"] * 28) + f",{t * 2}.25,0" for t in range(0, 400)]
+    rows_b = ["1.5," + ",".join([""] * 28) + ",n/a,1", "2," + ",".join(["1e-3"] * 28) + ",3,0"]
+    (tmp_path / "a.csv").write_text("\n".join([header, *rows_a]) + "\n")
+    (tmp_path / "b.csv").write_text("\n".join([header, *rows_b]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_card_export_csv(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    a = sorted((r["line_no"], r["Time"]) for r in lines if r["source_file"] == "a.csv")
+    assert a == [(t + 2, str(t)) for t in range(400)]
+    b = {r["line_no"]: r for r in lines if r["source_file"] == "b.csv"}
+    assert sorted(b) == [2, 3] and b[2]["Amount"] == "n/a" and b[3]["V1"] == "1e-3"

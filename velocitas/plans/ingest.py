@@ -9,6 +9,7 @@ from velocitas.columns import COMPONENTS, EXPORT_BASE_TIME, TRANSACTION_COLUMNS
 from velocitas.operators import ingest as I
 from velocitas.plans.transactions import summarize_transactions
 from velocitas.session import artifact_dir
+from velocitas.sources.export import read_card_export_csv
 from velocitas.sources.tables import read_card_export
 
 
@@ -36,6 +37,7 @@ def ingest_card_export(
     output: str | None = None,
     quarantine: str | None = None,
     base: str = EXPORT_BASE_TIME,
+    csv_path: str | None = None,
 ) -> DataFrame:
     """Load the export into the transaction table, quarantining bad lines.
 
@@ -44,8 +46,9 @@ def ingest_card_export(
     new folder and only then swapped in as the current transaction table, so a
     failed load never leaves a half-written or empty table behind.  Returns
     the loaded rows; :func:`ingest_report` gives the row count and fraud rate.
+    With ``csv_path`` the export is read from CSV files instead of the line table.
     """
-    lines = read_card_export(spark, tables_dir)
+    lines = read_card_export_csv(spark, csv_path) if csv_path else read_card_export(spark, tables_dir)
     I.require_export_columns(lines)
     root = output or artifact_dir(spark, "transactions", tables_dir)
     typed = I.type_export(lines, base)
