@@ -168,8 +168,11 @@ def tune_decision_threshold(
     return read_policy(spark, path)
 
 
-def stored_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored policy for these tables, tuning it first when none exists."""
+def stored_policy(spark: SparkSession, tables_dir: str, require: bool = False) -> DataFrame:
+    """The stored policy for these tables.
+
+    When none exists it is tuned first, or, with ``require``, the job fails.
+    """
     path = policy_dir(spark, tables_dir)
     try:
         policy = read_policy(spark, path)
@@ -177,15 +180,25 @@ def stored_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
             return policy
     except Exception:
         pass
+    if require:
+        raise FileNotFoundError(f"no decision policy stored at {path}; run tune_decision_threshold first")
     return tune_decision_threshold(spark, tables_dir)
 
 
 def score_feature_batch(
-    spark: SparkSession, tables_dir: str, model_version: str = "v1", decision_log: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    model_version: str = "v1",
+    decision_log: str | None = None,
+    require_policy: bool = False,
 ) -> DataFrame:
-    """Score every stored transaction, decide at the policy threshold and append to the decision log."""
+    """Score every stored transaction, decide at the policy threshold and append to the decision log.
+
+    ``require_policy`` makes the job fail when no policy has been stored
+    instead of tuning one first.
+    """
     model = load_model(spark, tables_dir)
-    threshold = stored_policy(spark, tables_dir).first()["best_threshold"]
+    threshold = stored_policy(spark, tables_dir, require=require_policy).first()["best_threshold"]
     feats = model_features(spark, tables_dir)
     scored = M.score(model, feats.select("id", "ts", "card_id", "amount", *[c for c in MODEL_FEATURES if c != "amount"]))
     decisions = scored.select(
