@@ -9,7 +9,8 @@ overload one task because the range partitioner splits on the full compound
 order, which must end in a unique column.
 
 With ``segment`` columns (which must lead the order), positions and sums also
-restart at each segment: the offset of a segment is read off its first row.
+restart at each segment: the offset of a segment is read off its first row,
+found per (segment, range partition) so a hot segment is never gathered.
 """
 
 from __future__ import annotations
@@ -103,21 +104,32 @@ def ordered_running(
     )
     out = tagged.join(F.broadcast(offsets), "_part").withColumn("_pos", F.col("_o_n") + F.col("_local") + 1)
     out = out.withColumns({f"_cum_{c}": F.col(f"_o_{c}") + F.col(f"_cum_{c}") for c in sum_cols})
-    out = out.drop("_part", "_local", "_o_n", *[f"_o_{c}" for c in sum_cols])
+    out = out.drop("_local", "_o_n", *[f"_o_{c}" for c in sum_cols])
     if segment:
+        # Segment starts are found per (segment, range partition): a segment
+        # holding a third of all rows is spread over many range partitions,
+        # so neither this aggregate nor the join back meets it in one task.
         seg = list(segment)
-        starts = out.groupBy(*seg).agg(
-            F.min("_pos").alias("_seg_first"),
-            F.count(F.lit(1)).alias("_seg_n"),
+        pieces = out.groupBy(*seg, "_part").agg(
+            F.min("_pos").alias("_p_first"),
+            F.count(F.lit(1)).alias("_p_n"),
             *[
-                F.min_by(F.col(f"_cum_{c}") - F.coalesce(F.col(c), F.lit(0)), F.col("_pos")).alias(f"_b_{c}")
+                F.min_by(F.col(f"_cum_{c}") - F.coalesce(F.col(c), F.lit(0)), F.col("_pos")).alias(f"_p_{c}")
                 for c in sum_cols
             ],
         )
+        whole = Window.partitionBy(*seg)
+        starts = pieces.select(
+            *seg,
+            "_part",
+            F.min("_p_first").over(whole).alias("_seg_first"),
+            F.sum("_p_n").over(whole).alias("_seg_n"),
+            *[F.min_by(f"_p_{c}", "_p_first").over(whole).alias(f"_b_{c}") for c in sum_cols],
+        )
         out = (
-            out.join(starts, seg)
+            out.join(starts, [*seg, "_part"])
             .withColumn("_seg_pos", F.col("_pos") - F.col("_seg_first") + 1)
             .withColumns({f"_cum_{c}": F.col(f"_cum_{c}") - F.col(f"_b_{c}") for c in sum_cols})
             .drop("_seg_first", *[f"_b_{c}" for c in sum_cols])
         )
-    return out
+    return out.drop("_part")
