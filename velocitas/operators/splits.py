@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velocitas.functions.time import ntz_literal
+from velocitas.functions.time import epoch_micros, floor_to, ntz_from_micros, ntz_literal
 from velocitas.operators.ordering import ordered_running
 
-# Up to this many rows, "newest n" is a top-k (each task keeps n rows);
-# beyond it, rows are ranked with the distributed order instead.
-TOP_K_LIMIT = 1_000_000
-
-
 def chronological_positions(df: DataFrame, train_fraction: float = 0.8) -> DataFrame:
     """Zero-based ``position`` by (ts, id) and ``in_holdout`` = position >= floor(n * train_fraction)."""
     run = ordered_running(df, ["ts", "id"])
@@ -74,12 +69,25 @@ def stratified_split(
 
 
 def newest(df: DataFrame, n: int) -> DataFrame:
-    """The newest ``n`` rows by (ts desc, id desc) with ``recency_rank`` 1 for the newest."""
-    if n <= TOP_K_LIMIT:
-        top = df.orderBy(F.col("ts").desc(), F.col("id").desc()).limit(n)
-        rank = Window.orderBy(F.col("ts").desc(), F.col("id").desc())
-        return top.withColumn("recency_rank", F.row_number().over(rank).cast("long"))
-    run = ordered_running(df, [F.col("ts").desc(), F.col("id").desc()])
+    """The newest ``n`` rows by (ts desc, id desc) with ``recency_rank`` 1 for the newest.
+
+    Rows are counted per hour (one small aggregate row per hour), the hour in
+    which the newest ``n`` rows begin is found from those counts, and only
+    rows from that hour on - a filter that reaches the scan - are ranked with
+    the distributed order.  No task ever holds more than its share of them.
+    """
+    if n <= 0:
+        return df.limit(0).withColumn("recency_rank", F.lit(0).cast("long"))
+    hour = floor_to(epoch_micros("ts"), 3600)
+    per_hour = df.groupBy(hour.alias("_h")).agg(F.count(F.lit(1)).alias("_n")).collect()
+    seen, cut = 0, None
+    for row in sorted(per_hour, key=lambda r: r["_h"], reverse=True):
+        seen += row["_n"]
+        cut = row["_h"]
+        if seen >= n:
+            break
+    candidates = df if cut is None else df.filter(F.col("ts") >= ntz_from_micros(F.lit(cut)))
+    run = ordered_running(candidates, [F.col("ts").desc(), F.col("id").desc()])
     return run.filter(F.col("_pos") <= n).withColumnRenamed("_pos", "recency_rank").drop("_total")
 
 
