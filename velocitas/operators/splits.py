@@ -17,15 +17,32 @@ def chronological_positions(df: DataFrame, train_fraction: float = 0.8) -> DataF
     )
 
 
-def holdout_start(df: DataFrame, train_fraction: float = 0.8) -> tuple | None:
-    """The (ts, id) of the first holdout row, or None when the holdout is empty.
+def row_at(df: DataFrame, k: int) -> tuple | None:
+    """The (ts, id) of the row at zero-based position ``k`` in (ts, id) order, or None past the end.
 
-    Only the narrow (ts, id) projection is ordered, and a single row comes
-    back, so the holdout of a wide table is a plain filter afterwards.
+    Rows are counted per hour; only the hour holding position ``k`` is ranked,
+    with the distributed order, so the table is never sorted as a whole.
     """
-    run = ordered_running(df.select("ts", "id"), ["ts", "id"])
-    row = run.filter(F.col("_pos") - 1 == F.floor(F.col("_total") * F.lit(train_fraction))).select("ts", "id").first()
-    return None if row is None else (row["ts"], row["id"])
+    if k < 0:
+        return None
+    hour = floor_to(epoch_micros("ts"), 3600)
+    per_hour = sorted(df.groupBy(hour.alias("_h")).agg(F.count(F.lit(1)).alias("_n")).collect(), key=lambda r: r["_h"])
+    before = 0
+    for row in per_hour:
+        if before + row["_n"] > k:
+            start = ntz_from_micros(F.lit(row["_h"]))
+            end = ntz_from_micros(F.lit(row["_h"] + 3600 * 1_000_000))
+            in_hour = df.select("ts", "id").filter((F.col("ts") >= start) & (F.col("ts") < end))
+            hit = ordered_running(in_hour, ["ts", "id"]).filter(F.col("_pos") == k - before + 1).first()
+            return (hit["ts"], hit["id"])
+        before += row["_n"]
+    return None
+
+
+def holdout_start(df: DataFrame, train_fraction: float = 0.8) -> tuple | None:
+    """The (ts, id) of the first holdout row, or None when the holdout is empty."""
+    n = df.count()
+    return row_at(df, int(n * train_fraction)) if n else None
 
 
 def chronological_holdout(df: DataFrame, train_fraction: float = 0.8) -> DataFrame:
