@@ -142,3 +142,16 @@ def test_narrow_query_reads_only_its_columns(spark, sf001):
     plan = _plan(features.rolling_tx_counts(spark, sf001))
     schema = plan[plan.index("ReadSchema: ") :].split("\n")[0]
     assert "v1:" not in schema and "label" not in schema
+
+
+def test_request_stream_scores_like_the_batch_model(spark, sf001):
+    decisions = requests_stream.score_request_stream(spark, sf001).toPandas()
+    accepted = requests.request_feature_defaults(spark, sf001)
+    assert len(decisions) == accepted.count() == decisions["req_id"].nunique()
+    threshold = model.stored_policy(spark, sf001).first()["best_threshold"]
+    assert (decisions["threshold"] == threshold).all()
+    assert ((decisions["score"] >= threshold) == decisions["is_fraud"]).all()
+    assert decisions["score"].between(0.0, 1.0).all() and (decisions["model_version"] == "v1").all()
+    inputs = accepted.select("req_id", *[F.col("features")[i].alias(c) for i, c in enumerate(MODEL_FEATURES)])
+    batch = {r["req_id"]: r["score"] for r in M.score(model.load_model(spark, sf001), inputs).select("req_id", "score").collect()}
+    assert all(math.isclose(batch[k], s, rel_tol=1e-12) for k, s in zip(decisions["req_id"], decisions["score"]))
