@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import json
 import math
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,8 @@ class ByteEncoder:
 
     Where a text has no white space next to white space, a space starts each
     chunk and no token reaches over it, so chunks are encoded once and
-    remembered.  Other texts are encoded whole.
+    remembered.  Other texts, and those with white space other than spaces and
+    line breaks, are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -49,7 +50,7 @@ class ByteEncoder:
         special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         ranks = {bytes(byte_of[c] for c in t): i for t, i in parsed["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self.whole = regex.compile("|".join([r"\s\s", *map(regex.escape, special)]))
+        self.whole = ["  ", "\n\n", "\n ", " \n", *special]
         encode = self._encode
 
         class Chunks(dict):
@@ -60,10 +61,10 @@ class ByteEncoder:
         self.chunks = Chunks()
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if self.whole.search(text):
+        if any(part in text for part in self.whole) or not text.replace("\n", "").isprintable():
             return self._encode(text)
         if len(self.chunks) > CACHED_CHUNKS:
             self.chunks.clear()
