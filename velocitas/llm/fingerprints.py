@@ -31,8 +31,9 @@ def golomb_encode(values: np.ndarray) -> tuple[int, int, bytes, bytes]:
     ends = np.cumsum(quotients + 1) - 1
     unary = np.zeros(int(ends[-1]) + 1, "uint8")
     unary[ends] = 1
-    places = np.arange(shift, dtype="uint64")
-    remainders = ((gaps[:, None] >> places) & np.uint64(1)).astype("uint8")
+    remainders = np.empty((len(gaps), shift), "uint8")
+    for place in range(shift):
+        remainders[:, place] = (gaps >> np.uint64(place)) & np.uint64(1)
     return int(values[0]), shift, np.packbits(unary).tobytes(), np.packbits(remainders).tobytes()
 
 

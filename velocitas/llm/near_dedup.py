@@ -35,7 +35,7 @@ from velocitas.llm.components import connected_components
 from velocitas.llm.fingerprints import ANSWER, MESSAGE, answer, chunked, send
 from velocitas.session import shuffle_partitions
 
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SETS = "chunk long, id long, size long, shingles binary"
 NODES = "id long, size long, need long, prefix array<long>, core binary, core_hash long"
@@ -223,7 +223,9 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         candidates.groupBy(*same).agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("members"), F.first("need").alias("need"), F.first("prefix").alias("prefix"), F.first("core").alias("core")),
         "nodes",
     )
-    postings = stored(nodes.select("node", "need", F.explode("prefix").alias("shingle")), "postings")
+    core_size = (F.octet_length("core") / 6).cast("int")
+    postings = nodes.select("node", F.col("size").cast("int").alias("size"), core_size.alias("core_size"), F.size("prefix").alias("length"), "need", F.posexplode("prefix").alias("place", "shingle"))
+    postings = stored(postings, "postings")
 
     pivots = postings.groupBy("shingle").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
     stars = postings.join(pivots, "shingle").where("a < node").select("a", F.col("node").alias("b")).distinct()
@@ -233,14 +235,18 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     placed = postings.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_postings = stored(placed.join(mixed.select("shingle"), "shingle"), "open_postings")
-    left = open_postings.select("shingle", F.col("node").alias("a"), F.col("need").alias("need_a"), F.col("component").alias("component_a"))
-    right = open_postings.select("shingle", F.col("node").alias("b"), F.col("need").alias("need_b"), F.col("component").alias("component_b"))
-    across = left.join(right, "shingle").where("component_a < component_b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.first(F.least("need_a", "need_b")).alias("need"))
+    side = lambda c: open_postings.select("shingle", F.col("node").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("component", "size", "core_size", "length", "need", "place")])
+    # What two linked nodes share at least, and at most: given one shared shingle, no more than the shorter parts before and behind it.
+    least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    most = F.least("place_a", "place_b") + F.least(F.col("core_size_a") - F.col("place_a"), F.col("core_size_b") - F.col("place_b"))
+    matches = side("a").join(side("b"), "shingle").where((F.col("component_a") < F.col("component_b")) & (most >= least))
+    # Given all shared shingles of the prefixes, no more than these and one node's shingles behind its prefix.
+    behind = F.greatest(F.col("core_size_a") - F.col("length_a"), F.col("core_size_b") - F.col("length_b"))
+    across = matches.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.first(F.greatest(F.least("need_a", "need_b"), least - behind)).alias("need"))
     more = stored(_linked(across.where("n >= need").select("a", "b"), nodes, percent), "more_links")
     labels = stored(connected_components(links.union(more)), "components")
 
     # Members of a node link with each other only if what they share suffices; else a link to another node joins them.
-    core_size = F.octet_length("core") / 6
     alike = core_size * 100 >= percent * (2 * F.col("size") - core_size)
     groups = nodes.join(labels, "node", "left").where(F.col("component").isNotNull() | (alike & (F.col("members") > 1)))
     groups = groups.select(*same, F.coalesce("component", "node").alias("component_id"))
