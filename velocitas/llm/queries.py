@@ -43,9 +43,7 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     tokenizer = _tokenizer("word_bpe_49k.json")
     lexicon = word_lexicon.build_lexicon(docs, tokenizer)
-    encoded = word_lexicon.encode_texts(docs, tokenizer, lexicon).select("doc_id", "ids")
-    decoded = word_lexicon.decode_ids(encoded, tokenizer)
-    return decoded.select(
+    return word_lexicon.encode_and_decode(docs, tokenizer, lexicon).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

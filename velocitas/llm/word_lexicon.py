@@ -32,9 +32,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from velocitas.llm.common import stored
+
 WORD_END = "</w>"
-OUTPUT_ROWS = 500
-CACHED_CHUNKS = 300_000
+OUTPUT_ROWS = 250
+CACHED_CHUNKS = 200_000
 
 # How the tokenizer splits normalized text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -210,13 +212,20 @@ def _count_words(tokenizer_json: str):
 
 
 def build_lexicon(docs: DataFrame, tokenizer_json: str, *, text: str = "text", words: int = 100_000) -> str:
-    """Compile the ``words`` most frequent words of all texts; return the name of the file every executor gets.
+    """Compile up to ``words`` of the most frequent words of all texts; return the name of the file every executor gets.
 
     The file is made on the machine that runs the driver program and handed to
     ``addFile``, which copies it to each executor, also to later ones.
     """
     counted = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")).mapInPandas(_count_words(tokenizer_json), "word string, n long")
-    frequent = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words).collect()
+    totals = stored(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").withColumn("rank", F.floor(16 * F.log2("n"))), "word_counts")
+    least, kept = 0, 0  # whole classes of like frequency, the most frequent first
+    for row in totals.groupBy("rank").count().orderBy(F.desc("rank")).collect():
+        kept += row["count"]
+        if kept > words:
+            least = row["rank"] + 1
+            break
+    frequent = totals.where(F.col("rank") >= least).select("word").collect()
     ids = PairMerger(tokenizer_json).ids([r["word"] for r in frequent])
     flat = compile_lexicon({r["word"].encode(): own for r, own in zip(frequent, ids)})
     name = f"lexicon-{uuid.uuid4().hex}.npy"
@@ -253,13 +262,7 @@ def _replaced(df: DataFrame, column: str, kind: T.DataType) -> T.StructType:
     return T.StructType([f for f in df.schema.fields if f.name.lower() != column.lower()] + [T.StructField(column, kind)])
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str, lexicon: str, *, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with their token ids in column ``ids``: little-endian unsigned 32-bit numbers in one binary.
-
-    Whole texts are encoded; null counts as empty and gives no ids.  An
-    existing column of that name is replaced.
-    """
-
+def _encoding(tokenizer_json: str, lexicon: str, text: str, ids: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(tokenizer_json, Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r")))
         for batch in batches:
@@ -267,15 +270,10 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, lexicon: str, *, text: st
                 part = batch.iloc[start : start + OUTPUT_ROWS]
                 yield part.assign(**{ids: encoder.encode(t if isinstance(t, str) else "" for t in part[text])})
 
-    return docs.mapInPandas(run, _replaced(docs, ids, T.BinaryType()))
-
-
-def decode_ids(encoded: DataFrame, tokenizer_json: str, *, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """``encoded`` with the text of its ids, special tokens included, in column ``decoded``.
+    return run
 
-    A tokenizer without a decoder of its own joins the tokens with spaces.
-    """
 
+def _decoding(tokenizer_json: str, ids: str, decoded: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parsed = json.loads(tokenizer_json)
         tokens = {i: t for t, i in parsed["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parsed["added_tokens"]}
@@ -285,4 +283,29 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str, *, ids: str = "ids", dec
                 part = batch.iloc[start : start + OUTPUT_ROWS]
                 yield part.assign(**{decoded: [" ".join(map(name, np.frombuffer(b, "<u4").tolist())) for b in part[ids]]})
 
-    return encoded.mapInPandas(run, _replaced(encoded, decoded, T.StringType()))
+    return run
+
+
+def encode_texts(docs: DataFrame, tokenizer_json: str, lexicon: str, *, text: str = "text", ids: str = "ids") -> DataFrame:
+    """``docs`` with their token ids in column ``ids``: little-endian unsigned 32-bit numbers in one binary.
+
+    Whole texts are encoded; null counts as empty and gives no ids.  An
+    existing column of that name is replaced.
+    """
+    return docs.mapInPandas(_encoding(tokenizer_json, lexicon, text, ids), _replaced(docs, ids, T.BinaryType()))
+
+
+def decode_ids(encoded: DataFrame, tokenizer_json: str, *, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``encoded`` with the text of its ids, special tokens included, in column ``decoded``.
+
+    A tokenizer without a decoder of its own joins the tokens with spaces.
+    """
+    return encoded.mapInPandas(_decoding(tokenizer_json, ids, decoded), _replaced(encoded, decoded, T.StringType()))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_json: str, lexicon: str, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key, ids, decoded``: both steps in one pass, so that each task needs one Python worker."""
+    encode, decode = _encoding(tokenizer_json, lexicon, text, "ids"), _decoding(tokenizer_json, "ids", "decoded")
+    rows = lambda parts: (p.drop(columns=text) for p in parts)
+    schema = T.StructType([docs.schema[key], T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
+    return docs.select(key, text).mapInPandas(lambda batches: decode(rows(encode(batches))), schema)
