@@ -40,6 +40,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 SETS = "chunk long, id long, size long, shingles binary"
 NODES = "id long, size long, need long, prefix array<long>, core binary, core_hash long"
 MOST_SHARED = 8
+CHUNK_ROWS = 2000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -120,7 +121,7 @@ def _shingled(words: int):
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
                 sets = shingle_sets([t if isinstance(t, str) else "" for t in part["text"]], words)
-                yield pd.DataFrame({"chunk": part["part"] * (1 << 24) + number, "id": part["id"], "size": [len(s) for s in sets], "shingles": [_packed(s) for s in sets]})
+                yield pd.DataFrame({"chunk": part["part"] * (1 << 32) + number * (1 << 16) + at // CHUNK_ROWS, "id": part["id"], "size": [len(s) for s in sets], "shingles": [_packed(s) for s in sets]})
 
     return run
 
