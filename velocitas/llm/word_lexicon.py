@@ -199,7 +199,7 @@ def _count_words(tokenizer_json: str):
                     for word in splitter.words_of(chunk):
                         words[word] += n
             chunks.clear()
-            return pd.DataFrame({"word": list(words), "n": list(words.values())})
+            return pd.DataFrame({"word": pd.Series(list(words), dtype="object"), "n": pd.Series(list(words.values()), dtype="int64")})
 
         for batch in batches:
             for text in batch["text"]:
