@@ -192,11 +192,12 @@ def roc_auc_binned(df: DataFrame, *, label: str = "y", score: str = "s", bins: i
 
     Bin edges are approximate quantiles of the scores (a bounded sketch), so
     each bin holds about 1/bins of the rows and pairs inside one bin, the only
-    ones counted as ties, are a small share of all pairs.
+    ones counted as ties, are a small share of all pairs.  The result is null
+    when either class is empty.
     """
     rows = _binary(df, label).filter(F.col(score).isNotNull() & ~F.isnan(score))
     edges = sorted(set(rows.approxQuantile(score, [i / bins for i in range(1, bins)], relative_error)))
-    splits = [float("-inf"), *[float(e) for e in edges], float("inf")]
+    splits = [float("-inf"), *[float(e) for e in edges or [0.0]], float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=score, outputCol="_b")
     binned = bucketizer.transform(rows).groupBy("_b").agg(
         F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_n")

@@ -129,11 +129,13 @@ def validation_curve(model: PipelineModel, validation: DataFrame) -> DataFrame:
     return auc.join(loss, "round").select(F.col("round").cast("int"), "validation_auc", "validation_logloss")
 
 
-def best_round(curve_rows: list) -> tuple[int, float]:
-    """The earliest round with the highest validation AUC (rows of round, validation_auc)."""
+def best_round(curve_rows: list, patience: int) -> tuple[int, float]:
+    """The round with the highest validation AUC before the first ``patience`` rounds without a gain."""
     best, best_auc = 1, None
     for r in sorted(curve_rows, key=lambda r: r["round"]):
         auc = r["validation_auc"]
+        if r["round"] > best + patience:
+            break
         if auc is not None and (best_auc is None or auc > best_auc):
             best, best_auc = r["round"], auc
     return best, best_auc
@@ -155,7 +157,7 @@ def fit_with_early_stopping(
         fitted = len(gbt_stage(model).trees)
         # One row per fitted round, at most ``max_rounds`` rows.
         rows = validation_curve(model, validation).collect()
-        best, best_auc = best_round(rows)
+        best, best_auc = best_round(rows, settings.patience)
         if best + settings.patience <= fitted or fitted < rounds or rounds >= settings.max_rounds:
             break
         rounds = min(2 * rounds, settings.max_rounds)

@@ -85,18 +85,25 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """Add ``accepted``, ``reject_reason``, ``card_id`` and ``amount`` (both null when rejected),
     plus the numeric request fields needed to build the model input.
 
-    The body is parsed once into a map of field name to VARIANT; each group
+    A body counts as JSON if it parses as a member of an array and of an
+    object, which leaves no room for text behind it.  Of a repeated field the
+    last value counts; this sets ``spark.sql.variant.allowDuplicateKeys``.
+
+    The body is parsed into a map of field name to VARIANT; each group
     of fields (components, velocity) is checked with array functions, which
     keeps the generated code small.
     """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     comp_names = F.array(*[F.lit(c) for c in COMPONENTS])
     vel_names = F.array(*[F.lit(c) for c in REQUEST_VELOCITY_FIELDS])
-    parsed = requests.withColumn("_doc", F.try_parse_json("body")).withColumns(
+    parsed = requests.withColumn("_doc", F.try_parse_json(F.concat(F.lit('{"b":'), "body", F.lit("}")))).withColumns(
         {
             "_object": F.coalesce(
-                F.schema_of_variant("_doc").startswith("OBJECT<") & F.trim("body").endswith("}"), F.lit(False)
+                F.schema_of_variant(F.try_variant_get("_doc", "$.b", "variant")).startswith("OBJECT<")
+                & F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull(),
+                F.lit(False),
             ),
-            "_m": F.try_variant_get("_doc", "$", "map<string,variant>"),
+            "_m": F.try_variant_get("_doc", "$.b", "map<string,variant>"),
         }
     )
     typed = parsed.withColumns(

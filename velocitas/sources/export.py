@@ -16,7 +16,22 @@ from pyspark.sql import types as T
 from velocitas.operators.ingest import EXPORT_COLUMNS
 from velocitas.operators.ordering import ordered_running
 
-EXPORT_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
+REQUIRED = ["Time", "Amount", "Class"]
+
+
+def export_header(line: str) -> dict[str, str]:
+    """The header's own name of each export column it has, matched without regard to case.
+
+    Raises ``ValueError`` if a required column is absent or a name occurs twice.
+    """
+    names = [name.strip().strip('"') for name in line.lstrip("\ufeff").split(",")]
+    by_lower = {name.lower(): name for name in names}
+    if len(by_lower) < len(names):
+        raise ValueError(f"the export's header names a column twice: {line}")
+    absent = [c for c in REQUIRED if c.lower() not in by_lower]
+    if absent:
+        raise ValueError(f"the export has no column {', '.join(absent)}")
+    return {c: by_lower[c.lower()] for c in EXPORT_COLUMNS if c.lower() in by_lower}
 
 
 def read_card_export_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -24,17 +39,24 @@ def read_card_export_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Lines are numbered by their position in the file, which assumes one
     record per physical line and no blank lines, as the export writes them.
+    Columns are found by name; an absent component reads as 0.0.  All files of
+    ``path`` must have the same header.
     """
+    first = spark.read.text(path).first()
+    line = first["value"] if first else ",".join(EXPORT_COLUMNS)
+    header = export_header(line)
+    names = [name.strip().strip('"') for name in line.lstrip("\ufeff").split(",")]
     raw = (
         spark.read.option("header", True)
         .option("mode", "PERMISSIVE")
-        .schema(EXPORT_TEXT_SCHEMA)
+        .option("enforceSchema", False)
+        .schema(T.StructType([T.StructField(name, T.StringType()) for name in names]))
         .csv(path)
         .select(
             F.col("_metadata.file_name").alias("source_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_row"),
-            *EXPORT_COLUMNS,
+            *[F.col(f"`{header[c]}`").alias(c) if c in header else F.lit("0.0").alias(c) for c in EXPORT_COLUMNS],
         )
     )
     numbered = ordered_running(raw, ["source_file", "_block", "_row"], segment=["source_file"])
