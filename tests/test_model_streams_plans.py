@@ -106,6 +106,36 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
     assert sorted(final.collect()) == sorted(monitoring.request_counts(spark, sf001).collect())
 
 
+@pytest.mark.parametrize(
+    "stream, sql, key, tables",
+    [
+        (requests_stream.validate_request_stream, requests.VALIDATE_SCORE_REQUESTS_SQL, ["req_id"], {"score_requests": "received_at"}),
+        (monitoring_stream.request_counts_stream, monitoring.REQUEST_COUNTS_SQL, ["endpoint"], {"request_log": "ts"}),
+        (monitoring_stream.latency_p95_stream, monitoring.LATENCY_P95_WINDOWS_SQL, ["window_start"], {"request_log": "ts"}),
+        (monitoring_stream.fraud_rate_window_stream, monitoring.FRAUD_DECISION_RATE_WINDOWS_SQL, ["window_start"], {"transactions_scored": "ts"}),
+        (
+            monitoring_stream.monitoring_alerts_stream,
+            monitoring_stream.MONITORING_ALERTS_STREAM_SQL,
+            ["rule", "eval_time"],
+            {"request_log": "ts", "transactions_scored": "ts"},
+        ),
+    ],
+)
+def test_stream_counts_rows_however_late(spark, sf001, tmp_path, stream, sql, key, tables):
+    """The newest rows come first and each table's first rows are sent again at the end."""
+    for name, time in tables.items():
+        rows = pq.read_table(f"{sf001}/{name}.parquet").sort_by([(time, "descending")])
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        third = math.ceil(rows.num_rows / 3)
+        for part in range(3):
+            pq.write_table(rows.slice(part * third, third), folder / f"part-{part}.parquet")
+        if name != "transactions_scored":  # equal decisions are retries and count each time
+            pq.write_table(rows.slice(0, 200), folder / "part-3.parquet")
+    got = stream(spark, str(tmp_path), max_files_per_trigger=1)
+    assert_same(got, duck(sf001), sql, key)
+
+
 def test_request_stream_restart_handles_each_request_once(spark, sf001, tmp_path):
     staged = str(tmp_path / "staged" / "score_requests.parquet")
     _split_table(spark, f"{sf001}/score_requests.parquet", staged, 3)

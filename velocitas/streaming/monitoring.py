@@ -2,9 +2,11 @@
 
 Counters and windows are stateful streaming aggregations in update mode;
 each micro-batch upserts the changed rows into a table (latest batch wins per
-key).  Resent request-log rows are dropped by id within ``dedupe_window`` of
-event time, and windows accept rows up to ``lateness`` behind the newest
-event, so late rows still land in their windows and replace the window's row.
+key).  There is no watermark: a row counts in its windows however late it
+arrives and replaces the window's row, and a resent row counts once however
+far apart its copies are.  The state therefore holds the id of every counted
+request and one entry per window; on long logs keep it in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``), on disk instead of in memory.
 """
 
 from __future__ import annotations
@@ -24,28 +26,22 @@ P95_SCHEMA = "window_start timestamp, window_end timestamp, requests bigint, p95
 ALERT_SCHEMA = "eval_time timestamp, value double, state string, severity string"
 
 
-def _request_stream(spark: SparkSession, tables_dir: str, dedupe_window: str, max_files: int | None) -> DataFrame:
-    log = stream_table(spark, tables_dir, "request_log", max_files)
-    return log.withWatermark("ts", dedupe_window).dropDuplicatesWithinWatermark(["id"])
-
-
-def _decision_stream(spark: SparkSession, tables_dir: str, lateness: str, max_files: int | None) -> DataFrame:
+def _decision_stream(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
     decisions = stream_table(spark, tables_dir, "transactions_scored", max_files)
     # Decision times carry no zone; they are read as UTC instants for event time.
-    return decisions.withColumn("event_time", M.utc_instant(F.col("ts"))).withWatermark("event_time", lateness)
+    return decisions.withColumn("event_time", M.utc_instant(F.col("ts")))
 
 
 def request_counts_stream(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, dedupe_window: str = "1 day",
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The per-endpoint request counter, kept up to date from the request log stream."""
     work = work_dir or run_dir(spark, "request-counts-stream")
-    log = _request_stream(spark, tables_dir, dedupe_window, max_files_per_trigger)
+    log = stream_table(spark, tables_dir, "request_log", max_files_per_trigger)
     counted = log.filter(
         ((F.col("endpoint") == "/score") & (F.col("status") != 422)) | (F.col("endpoint") == "/metrics")
     )
-    counts = counted.groupBy("endpoint").agg(F.count(F.lit(1)).alias("requests"))
+    counts = counted.dropDuplicates(["endpoint", "id"]).groupBy("endpoint").agg(F.count("id").alias("requests"))
     run_until_done(counts, f"{work}/checkpoint", lambda b, i: write_batch(b, f"{work}/counts", i), "update")
     current = latest_by_key(read_batches(spark, f"{work}/counts", COUNT_SCHEMA), ["endpoint"])
     names = spark.createDataFrame([("/score",), ("/metrics",)], "endpoint string")
@@ -80,12 +76,11 @@ def _as_ntz(col: str) -> F.Column:
 
 
 def fraud_rate_window_stream(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, lateness: str = "1 hour",
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Sliding-window fraud decision rate, upserted by window start as the decision log streams in."""
     work = work_dir or run_dir(spark, "fraud-rate-window-stream")
-    windows = _fraud_windows(_decision_stream(spark, tables_dir, lateness, max_files_per_trigger))
+    windows = _fraud_windows(_decision_stream(spark, tables_dir, max_files_per_trigger))
     run_until_done(windows, f"{work}/checkpoint", lambda b, i: write_batch(b, f"{work}/windows", i), "update")
     current = latest_by_key(read_batches(spark, f"{work}/windows", FRAUD_WINDOW_SCHEMA), ["window_start"])
     return current.filter(F.col("fraud_decisions") > 0).select(
@@ -96,17 +91,16 @@ def fraud_rate_window_stream(
     )
 
 
-def _p95_windows(requests: DataFrame) -> DataFrame:
-    return M.windowed_bucket_counts(M.successful_scores(requests).select("ts", "latency_ms"))
+def _p95_windows(log: DataFrame) -> DataFrame:
+    return M.windowed_bucket_counts(M.successful_scores(log).dropDuplicates(["id"]).select("ts", "latency_ms"))
 
 
 def latency_p95_stream(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, dedupe_window: str = "6 hours",
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Sliding-window histogram p95 latency, upserted by window start as the request log streams in."""
     work = work_dir or run_dir(spark, "latency-p95-stream")
-    windows = _p95_windows(_request_stream(spark, tables_dir, dedupe_window, max_files_per_trigger))
+    windows = _p95_windows(stream_table(spark, tables_dir, "request_log", max_files_per_trigger))
     run_until_done(
         windows, f"{work}/checkpoint", lambda b, i: write_batch(M.p95_from_buckets(b), f"{work}/windows", i), "update"
     )
@@ -137,7 +131,7 @@ def _latency_alerts(spark: SparkSession, windows_path: str, limit_ms: float) ->
 
 def monitoring_alerts_stream(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, limit_ms: float = 300.0, limit: float = 2.0,
-    lateness: str = "1 hour", dedupe_window: str = "6 hours", max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Alert states of ``HighLatencyP95`` and ``FraudSpike`` per minute, from both logs as streams.
 
@@ -157,8 +151,8 @@ def monitoring_alerts_stream(
             f"{work}/alerts/rule=HighLatencyP95"
         )
 
-    decisions = _fraud_windows(_decision_stream(spark, tables_dir, lateness, max_files_per_trigger))
-    requests = _p95_windows(_request_stream(spark, tables_dir, dedupe_window, max_files_per_trigger))
+    decisions = _fraud_windows(_decision_stream(spark, tables_dir, max_files_per_trigger))
+    requests = _p95_windows(stream_table(spark, tables_dir, "request_log", max_files_per_trigger))
     run_until_done(decisions, f"{work}/checkpoint-decisions", on_decisions, "update")
     run_until_done(requests, f"{work}/checkpoint-requests", on_requests, "update")
     try:

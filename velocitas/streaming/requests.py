@@ -1,8 +1,9 @@
 """Streamed scoring requests: validate, de-duplicate, score and decide, each request once.
 
-Redelivered copies are identical, so de-duplication keys on ``req_id`` and
-keeps its state for ``dedupe_window`` of arrival time (a watermark on
-``received_at``), which bounds the state while covering late redeliveries.
+Redelivered copies are identical, so de-duplication keys on ``req_id``.  The
+stream's state keeps every id it has seen, without a time limit: a late request
+is handled and a late copy is not.  On long streams keep that state in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``), on disk instead of in memory.
 """
 
 from __future__ import annotations
@@ -24,16 +25,14 @@ DECISION_SCHEMA = (
 )
 
 
-def distinct_requests(spark: SparkSession, tables_dir: str, dedupe_window: str, max_files_per_trigger: int | None) -> DataFrame:
-    stream = stream_table(spark, tables_dir, "score_requests", max_files_per_trigger)
-    return stream.withWatermark("received_at", dedupe_window).dropDuplicatesWithinWatermark(["req_id"])
+def distinct_requests(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    return stream_table(spark, tables_dir, "score_requests", max_files_per_trigger).dropDuplicates(["req_id"])
 
 
 def validate_request_stream(
     spark: SparkSession,
     tables_dir: str,
     work_dir: str | None = None,
-    dedupe_window: str = "1 day",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Split streamed requests into accepted and quarantined ones, each request once."""
@@ -53,7 +52,7 @@ def validate_request_stream(
         )
         checked.unpersist()
 
-    run_until_done(distinct_requests(spark, tables_dir, dedupe_window, max_files_per_trigger), f"{work}/checkpoint", handle)
+    run_until_done(distinct_requests(spark, tables_dir, max_files_per_trigger), f"{work}/checkpoint", handle)
     accepted = read_batches(spark, f"{work}/accepted", VALIDATED_SCHEMA).drop("batch_id")
     rejected = read_batches(spark, f"{work}/quarantine", QUARANTINE_SCHEMA).select(
         "req_id",
@@ -70,7 +69,6 @@ def score_request_stream(
     tables_dir: str,
     work_dir: str | None = None,
     model_version: str = "v1",
-    dedupe_window: str = "1 day",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Validate, score and decide streamed requests exactly once each.
@@ -109,5 +107,5 @@ def score_request_stream(
         )
         checked.unpersist()
 
-    run_until_done(distinct_requests(spark, tables_dir, dedupe_window, max_files_per_trigger), f"{work}/checkpoint", handle)
+    run_until_done(distinct_requests(spark, tables_dir, max_files_per_trigger), f"{work}/checkpoint", handle)
     return read_batches(spark, f"{work}/decisions", DECISION_SCHEMA).drop("batch_id")
