@@ -34,6 +34,23 @@ def texts():
     return out + out[20:30] + ["word " * 3000]
 
 
+@pytest.fixture(scope="module")
+def changed_copies():
+    """Many copies of one text, most of them too different to link, some of which share their changes."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(60)]
+    out = []
+    for _ in range(70):
+        copy = list(base)
+        for _ in range(rng.randrange(0, 9)):
+            copy[rng.randrange(60)] = f"x{rng.randrange(3)}"
+        for _ in range(rng.randrange(1, 5)):
+            again = list(copy)
+            again[rng.randrange(60)] = f"y{rng.randrange(1000)}"
+            out.append(" ".join(again[rng.randrange(4) :]))
+    return out
+
+
 def test_golomb_codes_round_trip():
     rng = np.random.default_rng(1)
     for values in ([], [7], [0, 2**64 - 1], [3, 4, 5], rng.integers(0, 2**63, 5000)):
@@ -59,8 +76,10 @@ def test_repeated_key_keeps_one_row(spark):
     assert sorted(r.kept for r in rows) == [False, True]
 
 
-def test_near_duplicates_match_brute_force(spark, texts):
-    sets = []
+@pytest.mark.parametrize("table", ["texts", "changed_copies"])
+def test_near_duplicates_match_brute_force(spark, table, request, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PAIRED_DIRECTLY", 5)
+    texts, sets = request.getfixturevalue(table), []
     for text in texts:
         words = (text or "").encode().lower().split()
         sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set()))

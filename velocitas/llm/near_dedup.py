@@ -13,10 +13,15 @@ documents form components.
    longer prefixes are read against more others, but more shared shingles
    leave fewer candidates to verify.
 3. Documents equal in all that can be shared are one node.  Nodes with a common
-   prefix shingle are first compared with one of them, the pivot, which joins
-   large groups of copies at a cost in proportion to their size.  All pairs of
-   nodes that are still in different components and share enough prefix
-   shingles are then verified.  Pairs inside a component need no check.
+   prefix shingle are first compared with the smallest of them, the pivot, which
+   joins large groups of copies at a cost in proportion to their size.
+4. Nodes still in different components are paired where they share enough prefix
+   shingles.  Where many nodes have a prefix shingle, this would pair all copies
+   that are too different to link.  But a node that doesn't link with the pivot,
+   the smallest set, shares too little of the pivot to link with any other node
+   by that alone: both must also have shingles that the pivot lacks.  Such nodes
+   are paired by a prefix of these, which few of them share.
+5. The pairs left are verified.  Pairs inside a component need no check.
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velocitas.llm.common import stored
@@ -41,6 +46,8 @@ SETS = "chunk long, id long, size long, shingles binary"
 NODES = "id long, size long, need long, prefix array<long>, core binary, core_hash long"
 MOST_SHARED = 8
 CHUNK_ROWS = 2000
+PAIRED_DIRECTLY = 100
+COMPARED = "shared int, others int, prefix array<long>"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -180,7 +187,7 @@ def _nodes(percent: int, drop: int):
             core, classes = own[shared], classes[shared]
             order = np.lexsort([core, core >> np.uint64(drop), classes])
             need, length = choose_prefix(classes[order], doc.size, percent)
-            data = _packed(core)
+            data = _packed(core[order])
             digest = _mixed(_mixed(core * MIX + np.uint64(7)).sum(keepdims=True) + np.uint64(len(core)))
             rows.append((doc.id, doc.size, need, core[order[:length]].astype("int64"), data, digest.astype("int64")[0]))
         return pd.DataFrame(rows, columns=["id", "size", "need", "prefix", "core", "core_hash"])
@@ -188,6 +195,44 @@ def _nodes(percent: int, drop: int):
     return run
 
 
+def least_shared(size_a: Column, size_b: Column, percent: int) -> Column:
+    """The least intersection with which sets of these sizes link."""
+    return F.ceil(percent * (size_a + size_b) / (100 + percent))
+
+
+def outside_prefix(core: np.ndarray, pivot: np.ndarray, size: int, pivot_size: int, percent: int) -> tuple[int, int, np.ndarray]:
+    """How many shingles of ``core`` the pivot has and lacks, and which of the latter, rarest first, have to be looked up.
+
+    Any other set that is no smaller than the pivot, and links with this one
+    while not both link with the pivot, has one of these in its own prefix.
+    """
+    inside = np.isin(core, pivot, assume_unique=True)
+    shared, outside = int(inside.sum()), core[~inside]
+    least = max(1, -(-percent * (size + pivot_size) // (100 + percent)) - shared, int(least_overlap(size, percent)) - shared)
+    return shared, len(outside), outside[: max(0, len(outside) - least + 1)]
+
+
+def _with_sets(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    side = lambda c: nodes.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("core").alias(f"core_{c}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def _compared(stars: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Compare each node b with its pivot a; where ``many`` nodes have that pivot, also find b's prefix outside it."""
+
+    @F.pandas_udf(COMPARED)
+    def compare(many: pd.Series, size_a: pd.Series, size_b: pd.Series, core_a: pd.Series, core_b: pd.Series) -> pd.DataFrame:
+        rows = []
+        for wanted, pivot_size, size, pivot, core in zip(many, size_a, size_b, core_a, core_b):
+            shared, others, prefix = outside_prefix(_unpacked(core), _unpacked(pivot), size, pivot_size, percent)
+            rows.append((shared, others, prefix.astype("int64") if wanted else []))
+        return pd.DataFrame(rows, columns=["shared", "others", "prefix"])
+
+    found = _with_sets(stars, nodes).withColumn("found", compare("many", "size_a", "size_b", "core_a", "core_b"))
+    linked = F.col("found.shared") >= least_shared(F.col("size_a"), F.col("size_b"), percent)
+    return found.select("a", "b", F.col("size_b").alias("size"), linked.alias("linked"), "found.*")
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Of ``pairs`` (a, b) of nodes, those whose documents link."""
 
@@ -195,9 +240,8 @@ def _linked(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([len(np.intersect1d(_unpacked(a), _unpacked(b), assume_unique=True)) for a, b in zip(left, right)], dtype="int64")
 
-    side = lambda c: nodes.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("core").alias(f"core_{c}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", overlap("core_a", "core_b"))
-    return both.where(F.col("shared") * 100 >= percent * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
+    both = _with_sets(pairs, nodes).withColumn("shared", overlap("core_a", "core_b"))
+    return both.where(F.col("shared") >= least_shared(F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -225,27 +269,35 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         "nodes",
     )
     core_size = (F.octet_length("core") / 6).cast("int")
-    postings = nodes.select("node", F.col("size").cast("int").alias("size"), core_size.alias("core_size"), F.size("prefix").alias("length"), "need", F.posexplode("prefix").alias("place", "shingle"))
-    postings = stored(postings, "postings")
-
-    pivots = postings.groupBy("shingle").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    stars = postings.join(pivots, "shingle").where("a < node").select("a", F.col("node").alias("b")).distinct()
-    links = stored(_linked(stars, nodes, percent), "links")
+    postings = stored(
+        nodes.select("node", F.col("size").cast("int").alias("size"), core_size.alias("others"), F.size("prefix").alias("length"), "need", F.posexplode("prefix").alias("place", "shingle")),
+        "postings",
+    )
+    lists = postings.groupBy("shingle").agg(F.min(F.struct("size", "node"))["node"].alias("a"), (F.count(F.lit(1)) > PAIRED_DIRECTLY).alias("many"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    lists = stored(lists, "lists")
+    stars = postings.join(lists, "shingle").where("a <> node").groupBy("a", F.col("node").alias("b")).agg(F.max("many").alias("many"))
+    compared = stored(_compared(stars, nodes, percent), "compared")
+    links = compared.where("linked").select("a", "b")
     labels = connected_components(links)
 
-    placed = postings.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_postings = stored(placed.join(mixed.select("shingle"), "shingle"), "open_postings")
-    side = lambda c: open_postings.select("shingle", F.col("node").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("component", "size", "core_size", "length", "need", "place")])
-    # What two linked nodes share at least, and at most: given one shared shingle, no more than the shorter parts before and behind it.
-    least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
-    most = F.least("place_a", "place_b") + F.least(F.col("core_size_a") - F.col("place_a"), F.col("core_size_b") - F.col("place_b"))
-    matches = side("a").join(side("b"), "shingle").where((F.col("component_a") < F.col("component_b")) & (most >= least))
+    # Two kinds of lists: of prefix shingles, and, within the nodes of a pivot, of shingles that it lacks.
+    entry = ["outside", "pivot", "shingle"]
+    direct = postings.join(lists.where("not many").select("shingle"), "shingle").withColumns({"outside": F.lit(False), "pivot": F.lit(0).cast("long"), "shared": F.lit(0)})
+    beyond = compared.select(F.lit(True).alias("outside"), F.col("a").alias("pivot"), F.col("b").alias("node"), "size", "shared", "others", F.size("prefix").alias("length"), F.lit(1).alias("need"), F.posexplode("prefix").alias("place", "shingle"))
+    placed = direct.unionByName(beyond).join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = stored(placed, "placed")
+    mixed = placed.groupBy(*entry).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select(*entry)
+    open_lists = stored(placed.join(mixed, entry), "open_lists")
+    side = lambda c: open_lists.select(*entry, F.col("node").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("component", "size", "shared", "others", "length", "need", "place")])
+    # What two linked nodes share at least besides the pivot's shingles, and at most: given one shared shingle, no more than the shorter parts before and behind it.
+    least = least_shared(F.col("size_a"), F.col("size_b"), percent) - F.least("shared_a", "shared_b")
+    most = F.least("place_a", "place_b") + F.least(F.col("others_a") - F.col("place_a"), F.col("others_b") - F.col("place_b"))
+    matches = side("a").join(side("b"), entry).where((F.col("component_a") < F.col("component_b")) & (most >= least))
     # Given all shared shingles of the prefixes, no more than these and one node's shingles behind its prefix.
-    behind = F.greatest(F.col("core_size_a") - F.col("length_a"), F.col("core_size_b") - F.col("length_b"))
-    across = matches.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.first(F.greatest(F.least("need_a", "need_b"), least - behind)).alias("need"))
-    more = stored(_linked(across.where("n >= need").select("a", "b"), nodes, percent), "more_links")
-    labels = stored(connected_components(links.union(more)), "components")
+    behind = F.greatest(F.col("others_a") - F.col("length_a"), F.col("others_b") - F.col("length_b"))
+    across = matches.groupBy("outside", "pivot", "a", "b").agg(F.count(F.lit(1)).alias("n"), F.first(F.greatest(F.least("need_a", "need_b"), least - behind)).alias("need"))
+    more = stored(_linked(across.where("n >= need").select("a", "b").distinct(), nodes, percent), "more_links")
+    labels = stored(connected_components(labels.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more)), "components")
 
     # Members of a node link with each other only if what they share suffices; else a link to another node joins them.
     alike = core_size * 100 >= percent * (2 * F.col("size") - core_size)
