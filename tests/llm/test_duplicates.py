@@ -77,8 +77,7 @@ def test_repeated_key_keeps_one_row(spark):
 
 
 @pytest.mark.parametrize("table", ["texts", "changed_copies"])
-def test_near_duplicates_match_brute_force(spark, table, request, monkeypatch):
-    monkeypatch.setattr(near_dedup, "PAIRED_DIRECTLY", 5)
+def test_near_duplicates_match_brute_force(spark, table, request):
     texts, sets = request.getfixturevalue(table), []
     for text in texts:
         words = (text or "").encode().lower().split()
