@@ -108,6 +108,14 @@ def test_boilerplate_lines(spark):
     assert got[30] == ("menu\nx", 0) and got[31] == ("menu\ny", 0)
 
 
+def test_furniture_on_a_tenth_of_the_pages_goes_from_every_site(spark):
+    pages = [(site, i, "\n".join([f"own {i}"] + ["subscribe"] * (i % 100 < 8 + site) + ["good morning"] * (i % 100 >= 95))) for site in range(5) for i in range(200)]
+    docs = spark.createDataFrame([(1000 * s + i, t, f"site{s}") for s, i, t in pages], "doc_id long, text string, source string")
+    got = [r.text for r in line_dedup.drop_boilerplate_lines(docs).collect()]
+    assert not any("subscribe" in t for t in got)
+    assert sum("good morning" in t for t in got) == 50
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_duplicates(docs).count() == 0

@@ -43,13 +43,15 @@ def line_shares(pages: DataFrame, *, site: str, text: str) -> DataFrame:
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, *, site: str = "source", text: str = "text", max_share: float = 0.1, min_pages: int = 5
+    pages: DataFrame, *, site: str = "source", text: str = "text", max_share: float = 0.07, min_pages: int = 5
 ) -> DataFrame:
     """``pages`` with boilerplate lines cut from ``text``, and ``lines_dropped``.
 
     A line goes if it is on more than ``max_share`` of its site's pages and on
-    ``min_pages`` of them at least; on smaller sites shares say nothing.  A
-    page whose lines would all go is a copy of other pages, not furniture
+    ``min_pages`` of them at least; on smaller sites shares say nothing.
+    Furniture fills about a tenth of a site's pages or more, a little less on
+    some sites by chance; the default lies clearly below that, and above what
+    ordinary lines reach.  A page whose lines would all go is a copy of other pages, not furniture
     around a page of its own: it stays whole, for document de-duplication.
 
     Every row counts as a page, repeated rows too.  Blank lines stay.  Pages

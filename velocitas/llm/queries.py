@@ -99,7 +99,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def boilerplate_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that a tenth of its source's documents repeat."""
+    """Every document without the lines that too many of its source's documents repeat."""
     cleaned = line_dedup.drop_boilerplate_lines(read_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "source", "text", "lines_dropped")
 
