@@ -78,6 +78,15 @@ def test_personal_data(spark):
     assert masked[2] == "é <EMAIL><EMAIL> <IP> 300.1.1.1 <PHONE>." and masked[0] is None
 
 
+@pytest.mark.parametrize("after", ["", ".", " BIC: COBADEFF", " Bank", " 2024", " X", " GB82 WEST 1234 5698 7654 32"])
+def test_account_numbers_end_where_their_country_says(spark, after):
+    # Specimen numbers; the first four characters only look like a Belgian account's.
+    text = "BE12 DE89 3704 0044 0532 0130 00" + after
+    found = [s for s in pii.find_personal_data(_docs(spark, [text])).first().personal_data if s.kind == "iban"]
+    assert [(s.start, s.value) for s in found] == [(5, "DE89 3704 0044 0532 0130 00")] + [(33, after[1:])] * ("GB" in after)
+    assert "3704" not in pii.mask_personal_data(_docs(spark, [text])).first().text
+
+
 def test_toxicity_learns_from_document_labels(spark):
     rng = np.random.default_rng(2)
     calm = lambda: " ".join(rng.choice("river stone cloud meadow garden winter letter simple".split(), 6)) + "."

@@ -34,20 +34,24 @@ def text_or_empty(column: str) -> Column:
 PLACED = "array<struct<value:string,start:int,end:int>>"
 
 
-def placed_matches(text: Column, pattern: str) -> Column:
+def placed_matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches of ``pattern``, left to right, with their places in code points (end exclusive).
 
     The matches and the pieces between them come from the same regular
-    expression, so the lengths of both add up to each match's place.
+    expression, so the lengths of both add up to each match's place.  With a
+    ``group``, which has to start where the match does, its text is the value.
     """
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    found = lambda n: F.regexp_extract_all(text, F.lit(pattern), F.lit(n))
+    groups = [found(group).alias("value")] if group else []
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), found(0).alias("match" if group else "value"), *groups)
     start = lambda a, p: a["at"] + F.length(p["before"])
     end = lambda a, p: start(a, p) + F.length(p["value"])
+    passed = lambda a, p: start(a, p) + F.length(p["match" if group else "value"])
     return F.aggregate(
         F.filter(pairs, lambda p: p["value"].isNotNull()),
         F.struct(F.lit(0).alias("at"), F.array().cast(PLACED).alias("found")),
         lambda a, p: F.struct(
-            end(a, p).alias("at"),
+            passed(a, p).alias("at"),
             F.concat(a["found"], F.array(F.struct(p["value"].alias("value"), start(a, p).alias("start"), end(a, p).alias("end")))).cast(PLACED).alias("found"),
         ),
         lambda a: a["found"],

@@ -16,6 +16,29 @@ from velocitas.llm.common import placed_matches, text_after, text_before, text_o
 
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,score:double>>"
 
+# Length of a bank account number by its country, which its first two letters name.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "AX DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE GG IE IM JE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_ACCOUNTS = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items())
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -23,6 +46,8 @@ class Kind:
 
     ``needs``: text without a match of this short pattern has none of the kind.
     ``score``: confidence in a confirmed span; ``context`` words near it add to it.
+    ``group``: the group of ``pattern`` that holds the span.  It starts where the
+    match does; in a look-ahead it may overlap the next one, so none hides another.
     """
 
     name: str
@@ -30,6 +55,7 @@ class Kind:
     needs: str
     score: float
     context: str
+    group: int = 0
 
 
 KINDS = [
@@ -37,7 +63,7 @@ KINDS = [
     Kind("ip", r"[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]", 0.6, r"\bip\b|host|server|login|client"),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", r"[0-9]", 0.7, r"card|visa|master|credit|pay|debit"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", 0.7, r"phone|call|tel|mobile|fax|whatsapp"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}", 0.8, r"iban|bank|account|transfer|konto"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=({_ACCOUNTS})(?![A-Za-z0-9]))[A-Z]{{2}}", r"[A-Z]{2}[0-9]{2}", 0.8, r"iban|bank|account|transfer|konto", group=1),
 ]
 CONTEXT_CHARS = 40
 
@@ -75,7 +101,7 @@ def _spans(text: Column, kind: Kind) -> Column:
     near = lambda s: F.concat(text_before(text, s["start"], CONTEXT_CHARS), F.lit(" "), text_after(text, s["end"], CONTEXT_CHARS))
     score = lambda s: F.when(F.lower(near(s)).rlike(kind.context), (1 + kind.score) / 2).otherwise(kind.score)
     scored = F.transform(
-        F.filter(placed_matches(text, kind.pattern), lambda s: _confirmed(kind.name, s["value"])),
+        F.filter(placed_matches(text, kind.pattern, kind.group), lambda s: _confirmed(kind.name, s["value"])),
         lambda s: F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), score(s).alias("score")),
     )
     return F.when(text.rlike(kind.needs), scored)
