@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velocitas.llm.common import placed_matches, text_after, text_before, text_or_empty
+from velocitas.llm.common import PLACED, placed_matches, text_after, text_before, text_or_empty
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
 
@@ -51,7 +51,9 @@ def candidates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", path
     """``id, path, value, start, end, before, after`` of every candidate in the whole texts.  Candidates may overlap."""
     own = docs.select(F.col(key).alias("id"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), text_or_empty(text).alias("text"))
     body = F.col("text")
-    every = F.array_union(placed_matches(body, CANDIDATE), _assigned_values(body))
+    # Most texts have neither kind; those are read once for each.
+    if_any = lambda pattern, values: F.when(body.rlike(pattern), values).otherwise(F.array().cast(PLACED))
+    every = F.array_union(if_any(CANDIDATE, placed_matches(body, CANDIDATE)), if_any(ASSIGNMENT, _assigned_values(body)))
     found = own.where(body.rlike(CANDIDATE) | body.rlike(ASSIGNMENT)).withColumn("found", F.explode(every))
     start, end = F.col("found.start"), F.col("found.end")
     return found.select("id", "path", "found.*", text_before(F.col("text"), start, CONTEXT_CHARS).alias("before"), text_after(F.col("text"), end, CONTEXT_CHARS).alias("after"))
