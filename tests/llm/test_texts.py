@@ -109,6 +109,15 @@ def test_urls(spark):
     assert all(re.fullmatch("allow|block", g[3]) for g in got)
 
 
+def test_url_contexts_never_share_counts(spark):
+    rng = np.random.default_rng(3)
+    urls = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 300)) for _ in range(1200)]
+    model = url_filter.fit_url_model(spark.createDataFrame([(u, i % 2 == 0) for i, u in enumerate(urls)], "url string, accepted boolean"))
+    _, contexts, grams = url_filter._keys(urls)
+    assert len(np.unique(contexts[3])) == len({("\0" * 3 + u)[i : i + 3] for u in urls for i in range(len(u) + 1)})
+    assert len(model.keys) > 1 << 20 and np.isin(model.keys, np.concatenate([contexts.ravel(), grams.ravel()])).all()
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(5)
     table = rng.normal(size=(600, 8)).astype("float32")

@@ -5,9 +5,9 @@ smoothed with all shorter ones (variable-order Markov model).  A URL's score
 is the difference of its log-likelihoods per character.  The accepting
 threshold is calibrated on labelled URLs that were not counted.
 
-Counts come from all labelled URLs.  Contexts are hashed into ``BUCKETS``
-cells for each model, so what is broadcast has a fixed size however many URLs
-there are.
+Counts come from all labelled URLs.  Every context has counts of its own under
+a 64-bit key, so the models grow with the different contexts: each worker holds
+16 bytes for every one.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 20
 ORDER = 5
 SMOOTHING = 2.0
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -55,8 +54,8 @@ def apply_rules(urls: DataFrame, rules: list[Rule]) -> DataFrame:
     return urls.withColumns({"rule": rule, "rule_verdict": verdict})
 
 
-def _cells(urls: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each character (with an end mark), its URL, and by order the cells of its context and of context and character.
+def _keys(urls: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each character (with an end mark), its URL, and by order the keys of its context and of context and character.
 
     Digits read as 0: which number an address has says nothing about it.
     """
@@ -68,54 +67,57 @@ def _cells(urls: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = np.arange(len(owner)) + (owner + 1) * ORDER
     mix, power = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x100000001B3)
     context = np.zeros(len(at), "uint64")
-    cells = np.empty((2, ORDER + 1, len(at)), "int64")
-    shift = np.uint64(64 - BUCKETS.bit_length() + 1)
+    keys = np.empty((2, ORDER + 1, len(at)), "int64")
     for order in range(ORDER + 1):
         if order:
             context = (context + raw[at - order]) * power
         for which, code in enumerate((context * np.uint64(2), context * np.uint64(2) + raw[at] * mix + np.uint64(1))):
             code = (code + np.uint64(order)) * mix
             code ^= code >> np.uint64(29)
-            cells[which, order] = (code * mix) >> shift
-    return owner, cells[0], cells[1]
+            keys[which, order] = (code * mix).view("int64")
+    return owner, keys[0], keys[1]
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A task's counts, one row for each model and cell that has any."""
-    counts = {True: np.zeros(BUCKETS, "int64"), False: np.zeros(BUCKETS, "int64")}
+    """Counts of every batch, one row for each model and key."""
     for batch in batches:
         for accepted, urls in batch.groupby("accepted")["url"]:
-            _, contexts, grams = _cells(list(urls))
-            counts[bool(accepted)] += np.bincount(np.concatenate([contexts.ravel(), grams.ravel()]), minlength=BUCKETS)
-    for accepted, n in counts.items():
-        cells = np.flatnonzero(n)
-        yield pd.DataFrame({"accepted": accepted, "cell": cells, "n": n[cells]})
+            _, contexts, grams = _keys(list(urls))
+            keys, n = np.unique(np.concatenate([contexts.ravel(), grams.ravel()]), return_counts=True)
+            yield pd.DataFrame({"accepted": bool(accepted), "key": keys, "n": n})
 
 
-def log_likelihood_difference(urls: list[str | None], accepted: np.ndarray, rejected: np.ndarray) -> np.ndarray:
+def _seen(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Both models' counts of the wanted keys, 0 where there are none."""
+    if not len(keys):
+        return np.zeros((2, len(wanted)))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, counts[:, at], 0)
+
+
+def log_likelihood_difference(urls: list[str | None], keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Mean over a URL's characters of log P(accepted) - log P(rejected)."""
     if not len(urls):
         return np.zeros(0)
-    owner, contexts, grams = _cells(urls)
-    logs = []
-    for counts in (accepted, rejected):
-        p = np.full(len(owner), 1 / 256)
-        for order in range(ORDER + 1):
-            seen = counts[contexts[order]]
-            p = (np.minimum(counts[grams[order]], seen) + SMOOTHING * p) / (seen + SMOOTHING)
-        logs.append(np.log(p))
+    owner, contexts, grams = _keys(urls)
+    p = np.full((2, len(owner)), 1 / 256)
+    for order in range(ORDER + 1):
+        p = (_seen(keys, counts, grams[order]) + SMOOTHING * p) / (_seen(keys, counts, contexts[order]) + SMOOTHING)
+    logs = np.log(p)
     return np.bincount(owner, logs[0] - logs[1], len(urls)) / np.bincount(owner, minlength=len(urls))
 
 
 @dataclass
 class UrlModel:
-    accepted: np.ndarray
-    rejected: np.ndarray
+    """``counts`` of accepted and of rejected URLs for each of the sorted ``keys``."""
+
+    keys: np.ndarray
+    counts: np.ndarray
     threshold: float = 0.0
 
     def score(self, urls: DataFrame, url: str = "url") -> DataFrame:
         """Add ``score``: higher means more like accepted URLs.  A null URL scores as an empty one."""
-        shared = urls.sparkSession.sparkContext.broadcast((self.accepted, self.rejected))
+        shared = urls.sparkSession.sparkContext.broadcast((self.keys, self.counts))
 
         @F.pandas_udf("double")
         def score(column: pd.Series) -> pd.Series:
@@ -136,11 +138,10 @@ def fit_url_model(labelled: DataFrame) -> UrlModel:
     """
     labelled = labelled.select("url", "accepted").where("accepted is not null")
     held = F.pmod(F.xxhash64("url"), F.lit(3)) == 0
-    counts = labelled.where(~held).mapInPandas(_count, "accepted boolean, cell int, n long").groupBy("accepted", "cell").agg(F.sum("n").alias("n")).toPandas()
-    tables = {side: np.zeros(BUCKETS, "float32") for side in (True, False)}
-    for side, own in counts.groupby("accepted"):
-        tables[bool(side)][own["cell"]] = own["n"]
-    model = UrlModel(tables[True], tables[False])
+    counts = labelled.where(~held).mapInPandas(_count, "accepted boolean, key long, n long")
+    of = lambda side: F.sum(F.when(F.col("accepted") == side, F.col("n")).otherwise(0)).cast("float")
+    table = counts.groupBy("key").agg(of(True).alias("accepted"), of(False).alias("rejected")).toPandas().sort_values("key")
+    model = UrlModel(table["key"].to_numpy("int64"), table[["accepted", "rejected"]].to_numpy("float32").T.copy())
     binned = model.score(labelled.where(held)).groupBy(F.round("score", 2).alias("bin"), "accepted").count().toPandas()
     if binned["accepted"].nunique() == 2:
         table = binned.pivot_table(index="bin", columns="accepted", values="count", fill_value=0).sort_index()
@@ -148,9 +149,9 @@ def fit_url_model(labelled: DataFrame) -> UrlModel:
         errors = share[True].cumsum() - share[True] + share[False].sum() - share[False].cumsum() + share[False]
         best = int(np.argmin(errors.to_numpy()))
         model.threshold = float(errors.index[max(best - 1, 0)] + errors.index[best]) / 2
-    elif not tables[True].any() and tables[False].any():
+    elif not model.counts[0].any() and model.counts[1].any():
         model.threshold = float("inf")
-    elif not tables[False].any():
+    elif not model.counts[1].any():
         model.threshold = float("-inf")
     return model
 
