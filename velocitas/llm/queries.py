@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocitas.llm import exact_dedup, line_dedup, near_dedup, packing, pii, toxicity, url_filter, vector_search, word_lexicon
+from velocitas.llm import exact_dedup, line_dedup, line_quality, merkle, near_dedup, packing, pii, prefix_trie, toxicity, url_filter, vector_search, word_lexicon
 from velocitas.llm.common import stored
 from velocitas.sources.tables import read_table
 
@@ -108,3 +108,43 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's URL allowed or blocked, by rule or else by its likeness to ruled ones."""
     judged = url_filter.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and quality verdict of every document, judged line by line."""
+    judged = line_quality.judge_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    report = F.col("line_quality")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select(
+        "doc_id", *[report[c].alias(c) for c in [*counts, "base_failed", "kept", "lost_share"]], F.size(report["cut_lines"]).alias("n_cut_lines")
+    )
+
+
+def document_manifest(docs: DataFrame) -> DataFrame:
+    """The manifest of ``docs``, with each proof folded from ``found_text``, the text as it is found later."""
+    digest = lambda text: merkle.row_digest("doc_id", "source", "lang", "n_chars", text)
+    leaves = docs.select(
+        "doc_id", "lang", digest("text").alias("leaf"), F.when(~F.col("found_text").eqNullSafe(F.col("text")), digest("found_text")).alias("changed")
+    )
+    manifest = merkle.build_manifest(leaves)
+    siblings = F.array_join(F.transform("proof", lambda step: step["siblings"]), "")
+    return manifest.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle.fold_proof(F.coalesce("changed", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The prefix trie of conversations, with a digest of the conversations that end at each node."""
+    paths = prefix_trie.conversation_paths(turns, conversations)
+    no_end = F.sha2(F.lit(""), 256)
+    return (
+        prefix_trie.prefix_trie(paths)
+        .join(prefix_trie.ended_digests(paths), "node", "left")
+        .withColumn("ends_sha256", F.coalesce("ends_sha256", no_end))
+        .drop("node")
+    )
