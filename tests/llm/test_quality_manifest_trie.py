@@ -23,7 +23,7 @@ def test_failed_lines_are_cut_and_documents_that_lose_much_are_rejected(spark):
     menu = "Home | News | Sport | Contact | About us"
     prose = [PROSE, "Nobody on the farm had seen water so high since the old bridge was taken down.", "They moved the sheep before noon, and waited."]
     mostly_good = "\n".join([menu, *prose, "We use cookies."])
-    mostly_menu = "\n".join([prose[0], *[menu.replace("News", f"News {n}") for n in range(9)]])
+    mostly_menu = "\n".join([prose[0], " | ".join(f"Section{n}" for n in range(30))])
     good, bad = judged(spark, [mostly_good, mostly_menu])
     assert good["kept"] and good["cut_lines"] == ["menu", "furniture"]
     assert good["text"] == "\n".join(prose)
