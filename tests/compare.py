@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["transactions_raw", "card_export", "score_requests", "transactions_scored", "request_log"]
+TABLES = ["transactions_raw", "card_export", "score_requests", "transactions_scored", "request_log", "transaction_decisions"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

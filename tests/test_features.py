@@ -12,6 +12,7 @@ from tests.compare import assert_same, duck
 from velocitas.operators.features import build_features
 from velocitas.operators.velocity import velocity_features
 from velocitas.plans import features
+from velocitas.sources.features import read_feature_table
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -110,13 +111,25 @@ def test_period_refresh_replaces_only_its_days(spark, sf001, tmp_path):
     out = str(tmp_path / "features")
     whole = features.build_feature_table(spark, sf001, output=out)
     expect = sorted(map(tuple, whole.filter((F.col("ts") >= "2024-02-22") & (F.col("ts") < "2024-02-23")).collect()))
-    before = {r["day"]: r["count"] for r in spark.read.parquet(out).groupBy("day").count().collect()}
+    per_day = lambda: dict(read_feature_table(spark, out).groupBy(F.to_date("ts")).count().collect())
+    before = per_day()
     period = sorted(map(tuple, features.velocity_features_for_period(spark, sf001, output=out).collect()))
-    after = {r["day"]: r["count"] for r in spark.read.parquet(out).groupBy("day").count().collect()}
-    assert before == after
+    assert before == per_day()
     assert period == expect
 
 
+def test_period_refresh_follows_deleted_transactions(spark, sf001, tmp_path):
+    out, less = str(tmp_path / "features"), str(tmp_path / "tables")
+    before = features.build_feature_table(spark, sf001, output=out)
+    gone = (F.col("ts") >= "2024-02-22 06:00:00") & (F.col("ts") < "2024-02-24")
+    spark.read.parquet(f"{sf001}/transactions_raw.parquet").filter(~gone).write.parquet(f"{less}/transactions_raw.parquet")
+    period = features.velocity_features_for_period(spark, less, "2024-02-22 00:00:00", "2024-02-24 00:00:00", output=out)
+    assert period.count() == before.filter((F.col("ts") >= "2024-02-22") & (F.col("ts") < "2024-02-22 06:00:00")).count() > 0
+    assert read_feature_table(spark, out).count() == before.filter(~gone).count()
+    # The rows returned before the refresh can still be read.
+    assert before.filter(gone).count() > 0
+
+
 def test_build_fails_on_empty_table(spark, tmp_path):
     empty = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/transactions_raw.parquet").limit(0)
     empty.write.parquet(str(tmp_path / "transactions_raw.parquet"))

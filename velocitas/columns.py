@@ -23,6 +23,7 @@ TRANSACTION_COLUMNS = ["id", "ts", "card_id", "amount", *COMPONENTS, "label"]
 
 # Columns of the feature table: four keys, then the 35 model inputs.
 FEATURE_TABLE_COLUMNS = ["id", "ts", "card_id", "label", *MODEL_FEATURES]
+FEATURE_TABLE_SCHEMA = "id bigint, ts timestamp_ntz, card_id string, label int, " + ", ".join(f"{c} double" for c in MODEL_FEATURES)
 
 # Rolling window widths in seconds.
 HOUR = 3600

@@ -102,16 +102,13 @@ def type_export(lines: DataFrame, base: str = EXPORT_BASE_TIME) -> DataFrame:
     return lines.withColumns(typed)
 
 
+def number_transactions(accepted: DataFrame, seed: int = 42, n_cards: int = 5000) -> DataFrame:
+    """Typed export lines as transactions with dense ids and pseudo-cards."""
+    narrow = accepted.select("source_file", "line_no", "ts", "amount", *COMPONENTS, "label")
+    with_ids = with_load_ids(narrow, "id")
+    return with_ids.select("id", "ts", pseudo_card_id(F.col("id"), seed, n_cards).alias("card_id"), "amount", *COMPONENTS, "label")
+
+
 def load_transactions(lines: DataFrame, base: str = EXPORT_BASE_TIME, seed: int = 42, n_cards: int = 5000) -> DataFrame:
     """Accepted export lines as typed transactions with dense ids and pseudo-cards."""
-    typed = type_export(lines, base).filter(F.col("reason").isNull())
-    narrow = typed.select("source_file", "line_no", "ts", "amount", *COMPONENTS, "label")
-    with_ids = with_load_ids(narrow, "id")
-    return with_ids.select(
-        "id",
-        "ts",
-        pseudo_card_id(F.col("id"), seed, n_cards).alias("card_id"),
-        "amount",
-        *COMPONENTS,
-        "label",
-    )
+    return number_transactions(type_export(lines, base).filter(F.col("reason").isNull()), seed, n_cards)

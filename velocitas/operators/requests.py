@@ -16,10 +16,14 @@ A rejected request gets the first reason that applies, in the order of
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velocitas.columns import COMPONENTS, MODEL_FEATURES, VELOCITY_FEATURES
+from velocitas.functions.time import ntz_from_micros, ntz_literal
+from velocitas.operators.velocity import REACH_SECONDS, near_in_time, velocity_features
 
 REJECT_REASONS = [
     "malformed",
@@ -176,3 +180,29 @@ def request_inputs(validated: DataFrame) -> DataFrame:
     return validated.filter("accepted").select(
         "*", *[F.coalesce(F.col(f"_in_{c}"), F.lit(0.0)).alias(c) for c in COMPONENTS + VELOCITY_FEATURES]
     )
+
+
+def features_from_history(requests: DataFrame, tx: DataFrame) -> DataFrame:
+    """Each request's velocity features as of its arrival, from ``tx`` and the requests before it.
+
+    ``requests`` has one row per request: ``req_id, received_at, card_id,
+    amount``.  Entries of a card are ordered by time, transactions before
+    requests, then by id.  Transaction times are read as UTC.  A request
+    without ``card_id`` gets 0.0 throughout.
+    """
+    known = requests.filter(F.col("card_id").isNotNull()).select(
+        F.struct(F.lit(1).alias("kind"), F.col("req_id").cast("long").alias("id")).alias("id"),
+        ntz_from_micros(F.unix_micros("received_at")).alias("ts"),
+        "card_id",
+        F.col("amount").cast("double"),
+    )
+    span = known.agg(F.min("ts").alias("first"), F.max("ts").alias("last")).first()
+    history = tx.select(F.struct(F.lit(0).alias("kind"), F.col("id").cast("long").alias("id")).alias("id"), "ts", "card_id", "amount")
+    if span["first"] is not None:
+        # Bounds that reach the scan of a long history.
+        first = span["first"] - dt.timedelta(seconds=REACH_SECONDS)
+        history = history.filter((F.col("ts") >= ntz_literal(first)) & (F.col("ts") <= ntz_literal(span["last"])))
+    features = velocity_features(near_in_time(history, known).unionByName(known)).filter(F.col("id.kind") == 1)
+    found = features.select(F.col("id.id").alias("req_id"), "card_id", "amount", *VELOCITY_FEATURES)
+    unknown = requests.filter(F.col("card_id").isNull())
+    return found.unionByName(unknown.select("req_id", "card_id", "amount", *[F.lit(0.0).alias(c) for c in VELOCITY_FEATURES]))

@@ -159,3 +159,20 @@ def velocity_features(
         avg7.alias("amount_avg_7d"),
         ratio.alias("amount_vs_avg_7d"),
     )
+
+
+# No feature reaches further: longer gaps are all given as the cap, and windows are shorter.
+REACH_SECONDS = int(GAP_CAP) + 1
+
+
+def near_in_time(tx: DataFrame, targets: DataFrame, *, before: int = 1, after: int = 0) -> DataFrame:
+    """The rows of ``tx`` whose card has a target nearby: all that the targets' features depend on, and some more.
+
+    Time is cut into slices of ``REACH_SECONDS``.  A row stays if a target of
+    its card lies in its own slice, in one of the ``before`` slices after it, or
+    in one of the ``after`` slices before it.  So ``before=1`` keeps what the
+    targets look back on, and ``after=1`` also the rows that look back on them.
+    """
+    slice_of = F.floor(epoch_micros("ts") / F.lit(REACH_SECONDS * MICROS)).cast("long")
+    touched = targets.select("card_id", F.explode(F.sequence(slice_of - before, slice_of + after)).alias("_slice")).distinct()
+    return tx.withColumn("_slice", slice_of).join(touched, ["card_id", "_slice"], "left_semi").select(*tx.columns)

@@ -18,8 +18,9 @@ from velocitas.operators.features import build_features, feature_array
 from velocitas.functions.time import ntz_literal
 from velocitas.operators.velocity import velocity_features
 from velocitas.session import artifact_dir
-from velocitas.sources.features import write_feature_table
-from velocitas.sources.tables import read_transactions
+from velocitas.sources.features import feature_table_version, read_feature_table, replace_days, replace_feature_table
+from velocitas.sources.releases import data_version
+from velocitas.sources.tables import read_transactions, table_path
 
 # ---------------------------------------------------------------- jobs
 
@@ -56,7 +57,7 @@ def amount_vs_avg_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     return velocity_features(read_transactions(spark, tables_dir)).select("id", "amount_vs_avg_7d")
 
 
-def feature_table_path(spark: SparkSession, tables_dir: str) -> str:
+def feature_table_dir(spark: SparkSession, tables_dir: str) -> str:
     """Where the feature table built from ``tables_dir`` is kept."""
     return artifact_dir(spark, "features", tables_dir)
 
@@ -64,15 +65,23 @@ def feature_table_path(spark: SparkSession, tables_dir: str) -> str:
 def build_feature_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Compute the 39-column feature table for every stored transaction and write it.
 
-    Fails on an empty transaction table.  The table is written partitioned by
-    day of ``ts`` and fully replaced; the written rows are returned.
+    Fails on an empty transaction table.  The new table becomes current once it
+    is complete; the written rows are returned.
     """
     tx = read_transactions(spark, tables_dir)
     if tx.isEmpty():
         raise ValueError("transactions_raw is empty: no features to build")
-    path = output or feature_table_path(spark, tables_dir)
-    write_feature_table(build_features(tx), path)
-    return spark.read.parquet(path).select(*FEATURE_TABLE_COLUMNS)
+    root = output or feature_table_dir(spark, tables_dir)
+    replace_feature_table(build_features(tx), root, data_version(spark, table_path(tables_dir, "transactions_raw")))
+    return read_feature_table(spark, root)
+
+
+def current_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored feature table; it is built first if there is none for the present transactions."""
+    root = feature_table_dir(spark, tables_dir)
+    if feature_table_version(spark, root) != data_version(spark, table_path(tables_dir, "transactions_raw")):
+        return build_feature_table(spark, tables_dir)
+    return read_feature_table(spark, root)
 
 
 def _ntz(value: str | dt.datetime) -> dt.datetime:
@@ -97,21 +106,15 @@ def velocity_features_for_period(
     """
     start_t, end_t = _ntz(start), _ntz(end)
     lookback = dt.timedelta(seconds=max(WEEK, 999999))
-    day_start = dt.datetime.combine(start_t.date(), dt.time())
-    day_end = dt.datetime.combine(end_t.date(), dt.time())
-    if day_end < end_t:
-        day_end += dt.timedelta(days=1)
+    last_day = max(start_t, end_t - dt.timedelta.resolution).date()
+    days = [start_t.date() + dt.timedelta(days=n) for n in range((last_day - start_t.date()).days + 1)]
+    day_start, day_end = (dt.datetime.combine(day, dt.time()) for day in (days[0], days[-1] + dt.timedelta(days=1)))
     tx = read_transactions(spark, tables_dir).filter(
         (F.col("ts") >= ntz_literal(day_start - lookback)) & (F.col("ts") < ntz_literal(day_end))
     )
-    refreshed = build_features(tx).filter(F.col("ts") >= ntz_literal(day_start))
-    path = output or feature_table_path(spark, tables_dir)
-    write_feature_table(refreshed, path, replace_days_only=True)
-    return (
-        spark.read.parquet(path)
-        .filter((F.col("ts") >= ntz_literal(start_t)) & (F.col("ts") < ntz_literal(end_t)))
-        .select(*FEATURE_TABLE_COLUMNS)
-    )
+    root = output or feature_table_dir(spark, tables_dir)
+    replace_days(build_features(tx).filter(F.col("ts") >= ntz_literal(day_start)), root, days)
+    return read_feature_table(spark, root).filter((F.col("ts") >= ntz_literal(start_t)) & (F.col("ts") < ntz_literal(end_t)))
 
 
 def assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

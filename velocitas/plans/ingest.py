@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from velocitas.columns import COMPONENTS, EXPORT_BASE_TIME, TRANSACTION_COLUMNS
 from velocitas.operators import ingest as I
-from velocitas.plans.transactions import summarize_transactions
 from velocitas.session import artifact_dir
 from velocitas.sources.export import read_card_export_csv
+from velocitas.sources.releases import new_folder, publish
 from velocitas.sources.tables import read_card_export
 
 
@@ -31,39 +31,71 @@ def derive_event_time(spark: SparkSession, tables_dir: str, base: str = EXPORT_B
     return lines.select("source_file", "line_no", I.event_time(I.parse_number("Time"), base).alias("ts"))
 
 
+def typed_lines(lines: DataFrame, folder: str, base: str = EXPORT_BASE_TIME) -> DataFrame:
+    """Type every export line once, in a new ``folder`` by ``accepted``; what was not accepted is the quarantine."""
+    columns = ["source_file", "line_no", "reason", "ts", "amount", *COMPONENTS, "label"]
+    typed = I.type_export(lines, base).select(*columns, F.col("reason").isNull().alias("accepted"))
+    typed.write.partitionBy("accepted").parquet(folder)
+    return lines.sparkSession.read.schema(typed.schema).parquet(folder)
+
+
+def load_report(typed: DataFrame) -> DataFrame:
+    """One row: lines loaded and rejected, and the share of frauds among the loaded."""
+    loaded = F.count_if("accepted")
+    return typed.agg(
+        loaded.alias("n_loaded"),
+        F.count_if(~F.col("accepted")).alias("n_rejected"),
+        F.try_divide(F.count_if(F.col("accepted") & (F.col("label") == 1)), loaded).alias("fraud_rate"),
+    )
+
+
+def load_export(lines: DataFrame, folder: str, base: str = EXPORT_BASE_TIME) -> dict[str, str]:
+    """Load export lines into new folders: ``lines``, ``transactions`` and ``report``."""
+    I.require_export_columns(lines)
+    paths = {name: f"{folder}/{name}" for name in ("lines", "transactions", "report")}
+    typed = typed_lines(lines, paths["lines"], base)
+    load_report(typed).coalesce(1).write.json(paths["report"])
+    I.number_transactions(typed.filter("accepted")).write.parquet(paths["transactions"])
+    return paths
+
+
 def ingest_card_export(
     spark: SparkSession,
     tables_dir: str,
     output: str | None = None,
-    quarantine: str | None = None,
     base: str = EXPORT_BASE_TIME,
     csv_path: str | None = None,
 ) -> DataFrame:
     """Load the export into the transaction table, quarantining bad lines.
 
-    The export is validated first (required columns present); rejected lines
-    go to the quarantine with their reason; the typed table is written to a
-    new folder and only then swapped in as the current transaction table, so a
-    failed load never leaves a half-written or empty table behind.  Returns
-    the loaded rows; :func:`ingest_report` gives the row count and fraud rate.
-    With ``csv_path`` the export is read from CSV files instead of the line table.
+    Required columns are checked first.  Each load writes to new folders below
+    ``output``: the typed lines (the rejected ones with their reason), the
+    transactions, and a report with row counts and fraud rate.  They become
+    current together once all are complete, so a failed load changes nothing.
+    Returns the loaded rows.  With ``csv_path`` the export is read from CSV
+    files instead of the line table.
     """
     lines = read_card_export_csv(spark, csv_path) if csv_path else read_card_export(spark, tables_dir)
-    I.require_export_columns(lines)
     root = output or artifact_dir(spark, "transactions", tables_dir)
-    typed = I.type_export(lines, base)
-    rejected = typed.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "reason")
-    rejected.write.mode("overwrite").parquet(quarantine or f"{root}-quarantine")
-    loaded = I.load_transactions(lines, base)
-    loaded.write.mode("overwrite").parquet(root)
-    return spark.read.parquet(root).select(*TRANSACTION_COLUMNS)
-
-
-def ingest_report(loaded: DataFrame) -> DataFrame:
-    """Loaded row count and fraud rate of an ingested table."""
-    return summarize_transactions(loaded).select(
-        F.col("n_rows").alias("loaded_rows"), "fraud_rate"
-    )
+    paths = load_export(lines, new_folder(root, "loads"), base)
+    publish(spark, root, paths)
+    return spark.read.parquet(paths["transactions"]).select(*TRANSACTION_COLUMNS)
+
+
+def ingest_csv_exports(spark: SparkSession, csv_path: str, output: str | None = None, base: str = EXPORT_BASE_TIME) -> DataFrame:
+    """Type the lines of CSV exports whose headers may differ; returns the accepted ones.
+
+    Fails before anything is written if a file lacks a required column.  The
+    typed lines, with the rejected ones and their reasons, and the report
+    become current together below ``output``.
+    """
+    lines = read_card_export_csv(spark, csv_path)
+    root = output or artifact_dir(spark, "export-lines", csv_path)
+    folder = new_folder(root, "loads")
+    typed = typed_lines(lines, f"{folder}/lines", base)
+    load_report(typed).coalesce(1).write.json(f"{folder}/report")
+    publish(spark, root, {"lines": f"{folder}/lines", "report": f"{folder}/report"})
+    return typed.filter("accepted").select("source_file", "line_no", "ts", "amount", *COMPONENTS, "label")
 
 
 # ---------------------------------------------------------------- reference SQL

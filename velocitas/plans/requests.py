@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from velocitas.columns import COMPONENTS, MODEL_FEATURES
 from velocitas.operators import requests as R
-from velocitas.session import artifact_dir
-from velocitas.sources.tables import read_score_requests
+from velocitas.session import run_dir
+from velocitas.sources.tables import read_score_requests, read_transactions
 
 
 def dedupe_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,15 +27,15 @@ def request_verdicts(spark: SparkSession, tables_dir: str, output: str | None =
 
     The ``accepted=false`` partition is the quarantine: rejected requests with
     their body and first reason.  Writing once also keeps the validation
-    expression from being re-evaluated inside later filters.
+    expression from being re-evaluated inside later filters.  ``output`` must
+    be a new folder; by default each run gets its own.
     """
-    path = output or artifact_dir(spark, "request-verdicts", tables_dir)
+    path = output or run_dir(spark, "request-verdicts")
     checked = validated_requests(spark, tables_dir)
     inputs = [c for c in checked.columns if c.startswith("_in_")]
-    checked.select(
-        "req_id", "received_at", "body", "accepted", "reject_reason", "card_id", "amount", *inputs
-    ).write.mode("overwrite").partitionBy("accepted").parquet(path)
-    return spark.read.parquet(path).withColumn("accepted", F.col("accepted").cast("boolean"))
+    verdicts = checked.select("req_id", "received_at", "body", "reject_reason", "card_id", "amount", *inputs, "accepted")
+    verdicts.write.partitionBy("accepted").parquet(path)
+    return spark.read.schema(verdicts.schema).parquet(path)
 
 
 def validate_score_requests(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -50,6 +50,16 @@ def request_feature_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted.select("req_id", "card_id", "amount", R.request_features(accepted).alias("features"))
 
 
+def request_features_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Velocity features of each accepted request from its card's own history.
+
+    The history holds the card's stored transactions and its earlier accepted
+    requests; what the caller says about it is ignored.
+    """
+    accepted = request_verdicts(spark, tables_dir).filter("accepted").select("req_id", "received_at", "card_id", "amount")
+    return R.features_from_history(accepted, read_transactions(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _NUMERIC_TEXT = r"'^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$'"
@@ -109,3 +119,23 @@ DEDUPE_SCORE_REQUESTS_SQL = """
 SELECT req_id, any_value(received_at) AS received_at, any_value(body) AS body, count(*)::BIGINT AS copies
 FROM score_requests GROUP BY req_id
 """
+
+REQUEST_FEATURES_FROM_HISTORY_SQL = f"""
+WITH {_VALIDATED},
+  q AS (SELECT DISTINCT v.req_id, {_s('card_id')} AS card_id, {_value('amount')} AS amount, epoch_us(r.received_at) AS us
+        FROM v JOIN score_requests r USING (req_id) WHERE reject_reason IS NULL),
+  h AS (SELECT 1 AS kind, req_id AS id, card_id, us, amount FROM q
+        UNION ALL SELECT 0, id, card_id, epoch_us(ts), amount FROM transactions_raw),
+  w AS (SELECT q.req_id, max(h.us) FILTER (WHERE h.kind = 0 OR h.id <> q.req_id) AS prev,
+               count(*) FILTER (WHERE h.us > q.us - 3600000000) AS c1, count(*) FILTER (WHERE h.us > q.us - 86400000000) AS c24,
+               sum(h.amount) FILTER (WHERE h.us > q.us - 3600000000) AS s1, sum(h.amount) FILTER (WHERE h.us > q.us - 86400000000) AS s24,
+               avg(h.amount) FILTER (WHERE h.us > q.us - 604800000000) + 0.000001 AS divisor
+        FROM q JOIN h ON h.card_id = q.card_id
+         AND (h.us < q.us OR (h.us = q.us AND (h.kind = 0 OR h.id <= q.req_id))) GROUP BY q.req_id)
+SELECT req_id, card_id, amount,
+       CASE WHEN card_id IS NULL THEN 0.0 ELSE least(COALESCE((us - prev) / 1e6, 999999.0), 999999.0) END AS time_since_prev_tx,
+       COALESCE(c1, 0)::DOUBLE AS tx_count_1h, COALESCE(c24, 0)::DOUBLE AS tx_count_24h,
+       COALESCE(s1, 0.0) AS amount_sum_1h, COALESCE(s24, 0.0) AS amount_sum_24h,
+       CASE WHEN divisor IS NULL OR divisor = 0 THEN 0.0 ELSE amount / divisor END AS amount_vs_avg_7d
+FROM q LEFT JOIN w USING (req_id)
+"""

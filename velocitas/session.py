@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,10 +44,10 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def artifact_dir(spark: SparkSession, name: str, source: str) -> str:
     """A stable folder below the shared folder for artifacts derived from ``source``.
 
-    The same source path always maps to the same folder, so a model trained on
-    one table is found again by the jobs that score with it.
+    The same source always maps to the same folder, so a model trained on one
+    table is found again by the jobs that score with it.
     """
-    key = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(source)).hex[:16]
+    key = uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip("/")).hex[:16]
     return f"{shared_dir(spark)}/{name}-{key}"
 
 

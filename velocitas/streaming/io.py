@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from velocitas.sources.releases import read_if_written
 from velocitas.sources.tables import table_path
 
 
@@ -36,10 +37,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written by :func:`write_batch` (empty when nothing was written yet)."""
-    try:
-        return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    schema = f"{schema}, batch_id bigint"
+    rows = read_if_written(lambda: spark.read.schema(schema).parquet(path))
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def latest_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
