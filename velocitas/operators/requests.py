@@ -87,7 +87,8 @@ def _number(kind: Column, text: Column) -> Column:
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Add ``accepted``, ``reject_reason``, ``card_id`` and ``amount`` (both null when rejected),
-    plus the numeric request fields needed to build the model input.
+    plus the numeric request fields needed to build the model input and the
+    velocity fields that the caller ``_left_out``.
 
     A body counts as JSON if it parses as a member of an array and of an
     object, which leaves no room for text behind it.  Of a repeated field the
@@ -166,6 +167,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
             F.when(accepted, F.coalesce(F.col("_vv")[vel_index[c]], F.lit(0.0))).alias(f"_in_{c}")
             for c in VELOCITY_FEATURES
         ],
+        F.when(accepted, F.array_compact(F.array(*[F.when(F.col("_vv")[vel_index[c]].isNull(), c) for c in VELOCITY_FEATURES]))).alias("_left_out"),
     )
 
 

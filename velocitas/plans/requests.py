@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocitas.columns import COMPONENTS, MODEL_FEATURES
+from velocitas.columns import COMPONENTS, MODEL_FEATURES, VELOCITY_FEATURES
 from velocitas.operators import requests as R
+from velocitas.operators.ordering import ordered_running
 from velocitas.session import run_dir
 from velocitas.sources.tables import read_score_requests, read_transactions
 
@@ -33,7 +34,7 @@ def request_verdicts(spark: SparkSession, tables_dir: str, output: str | None =
     path = output or run_dir(spark, "request-verdicts")
     checked = validated_requests(spark, tables_dir)
     inputs = [c for c in checked.columns if c.startswith("_in_")]
-    verdicts = checked.select("req_id", "received_at", "body", "reject_reason", "card_id", "amount", *inputs, "accepted")
+    verdicts = checked.select("req_id", "received_at", "body", "reject_reason", "card_id", "amount", *inputs, "_left_out", "accepted")
     verdicts.write.partitionBy("accepted").parquet(path)
     return spark.read.schema(verdicts.schema).parquet(path)
 
@@ -60,6 +61,40 @@ def request_features_from_history(spark: SparkSession, tables_dir: str) -> DataF
     return R.features_from_history(accepted, read_transactions(spark, tables_dir))
 
 
+def serving_feature_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per velocity feature, how far the values that callers send are from the card's real history.
+
+    A field that a request leaves out is served to the model as 0.0.  Requests
+    without ``card_id`` have no history and are not compared.
+    """
+    sent = request_verdicts(spark, tables_dir).filter(F.col("accepted") & F.col("card_id").isNotNull())
+    actual = R.features_from_history(sent.select("req_id", "received_at", "card_id", "amount"), read_transactions(spark, tables_dir))
+    pairs = [
+        F.struct(
+            F.lit(c).alias("feature"),
+            F.array_contains("_left_out", c).alias("missing"),
+            F.col(f"_in_{c}").alias("served"),
+            F.col(c).alias("actual"),
+            F.abs(F.col(f"_in_{c}") - F.col(c)).alias("difference"),
+        )
+        for c in VELOCITY_FEATURES
+    ]
+    compared = sent.drop("card_id", "amount").join(actual, "req_id").select("req_id", F.inline(F.array(*pairs)))
+    # The middle one or two differences of each feature, found by distributed ranks.
+    ranked = ordered_running(compared, ["feature", "difference", "req_id"], segment=["feature"])
+    middle = F.abs(2 * F.col("_seg_pos") - F.col("_seg_n") - 1) <= 1
+    measured = ranked.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if("missing").alias("n_missing"),
+        F.avg("served").alias("mean_served"),
+        F.avg("actual").alias("mean_actual"),
+        F.avg("difference").alias("mean_abs_diff"),
+        F.avg(F.when(middle, F.col("difference"))).alias("median_abs_diff"),
+    )
+    names = spark.createDataFrame([(c,) for c in VELOCITY_FEATURES], "feature string")
+    return names.join(measured, "feature", "left").fillna(0, ["n_requests", "n_missing"])
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _NUMERIC_TEXT = r"'^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$'"
@@ -139,3 +174,15 @@ SELECT req_id, card_id, amount,
        CASE WHEN divisor IS NULL OR divisor = 0 THEN 0.0 ELSE amount / divisor END AS amount_vs_avg_7d
 FROM q LEFT JOIN w USING (req_id)
 """
+
+SERVING_FEATURE_SKEW_SQL = f"""
+WITH h AS ({REQUEST_FEATURES_FROM_HISTORY_SQL}), {_VALIDATED},
+  p AS (SELECT unnest([{', '.join(repr(c) for c in VELOCITY_FEATURES)}]) AS feature,
+               unnest([{', '.join(_value(c) for c in VELOCITY_FEATURES)}]) AS sent,
+               unnest([{', '.join(f'h.{c}' for c in VELOCITY_FEATURES)}]) AS actual
+        FROM v JOIN h USING (req_id) WHERE reject_reason IS NULL AND h.card_id IS NOT NULL)
+SELECT feature, count(*) AS n_requests, count(*) FILTER (WHERE sent IS NULL) AS n_missing, avg(COALESCE(sent, 0)) AS mean_served,
+       avg(actual) AS mean_actual, avg(abs(COALESCE(sent, 0) - actual)) AS mean_abs_diff,
+       median(abs(COALESCE(sent, 0) - actual)) AS median_abs_diff
+FROM p GROUP BY feature
+"""
