@@ -17,6 +17,12 @@ documents form components.
    large groups of copies at a cost in proportion to their size.  All pairs of
    nodes that are still in different components and share enough prefix
    shingles are then verified.  Pairs inside a component need no check.
+4. Nodes with the same pivot form a family.  In a large one, such as a page with
+   thousands of edited copies, each node is described by what it lacks and adds
+   against the shingles that most of the family has.  The node with the fewest
+   changes joins all that are near enough to it.  Two others can only link if
+   these counts leave room for it, which most edited copies do not, so few
+   pairs within a family are left to verify.
 """
 
 from __future__ import annotations
@@ -27,10 +33,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velocitas.llm.common import stored
+from velocitas.llm.common import broadcast_up_to, stored
 from velocitas.llm.components import connected_components
 from velocitas.llm.fingerprints import ANSWER, MESSAGE, answer, chunked, send
 from velocitas.session import shuffle_partitions
@@ -41,6 +47,10 @@ SETS = "chunk long, id long, size long, shingles binary"
 NODES = "id long, size long, need long, prefix array<long>, core binary, core_hash long"
 MOST_SHARED = 8
 CHUNK_ROWS = 2000
+# Families of more nodes are searched by what their nodes lack and add; in smaller ones, all pairs are few.
+LARGE_FAMILY = 32
+# The common shingles of a family are those of most nodes in a sample.  Any set gives the same links, a typical one fastest.
+FAMILY_SAMPLE = 64
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -200,6 +210,60 @@ def _linked(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return both.where(F.col("shared") * 100 >= percent * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
 
 
+def _common_shingles(family: pd.DataFrame) -> pd.DataFrame:
+    values, counts = np.unique(np.concatenate([_unpacked(core) for core in family["core"]]), return_counts=True)
+    return pd.DataFrame({"family": family["family"].iloc[:1], "common": [_packed(values[2 * counts > len(family)])]})
+
+
+def _changes(core: pd.Series, common: pd.Series) -> pd.DataFrame:
+    rows = []
+    for own, usual in zip(core, common):
+        shared = len(np.intersect1d(_unpacked(own), _unpacked(usual), assume_unique=True))
+        rows.append((len(usual) // 6, len(usual) // 6 - shared, len(own) // 6 - shared))
+    return pd.DataFrame(rows, columns=["n_common", "lacks", "adds"])
+
+
+def large_families(stars: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """``node, family, lacks, adds, distance`` of nodes in large families that are not one component yet.
+
+    With C common shingles, two nodes share C, less what either lacks, plus
+    what both lack and what both add.  They link if ``(100 + percent)`` times
+    that reaches ``percent`` times the sum of their sizes, which is when ``2 *
+    (100 + percent) * (both lack + both add)`` reaches the sum of their distances.
+    """
+    pivot = stars.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("family"))
+    families = stored(pivot.union(stars.select("a", F.col("a").alias("family")).distinct().join(pivot, F.col("a") == F.col("node"), "left_anti")), "families")
+    component = F.coalesce("component", "node")
+    sizes = families.join(labels, "node", "left").groupBy("family").agg(F.count(F.lit(1)).alias("n"), F.min(component).alias("low"), F.max(component).alias("high"))
+    large = stored(sizes.where((F.col("n") > LARGE_FAMILY) & (F.col("low") < F.col("high"))).select("family"), "large_families")
+    members = stored(families.join(broadcast_up_to(large, 100_000), "family").join(nodes.select("node", "size", "core"), "node"), "family_members")
+    rank = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("node"), "node"))
+    sample = members.select("family", "node").withColumn("rank", rank).where(F.col("rank") <= FAMILY_SAMPLE)
+    common = sample.join(members, ["family", "node"]).select("family", "core").groupBy("family").applyInPandas(_common_shingles, "family long, common binary")
+    described = members.join(broadcast_up_to(stored(common, "common_shingles"), 10_000), "family").withColumn("changes", F.pandas_udf(_changes, "n_common long, lacks long, adds long")("core", "common"))
+    lacks, n_common = F.col("changes.lacks"), F.col("changes.n_common")
+    distance = 2 * percent * F.col("size") + (100 + percent) * (2 * lacks - n_common)
+    return stored(described.select("node", "family", lacks.alias("lacks"), F.col("changes.adds").alias("adds"), distance.alias("distance")), "family_changes")
+
+
+def possible_pairs(families: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) within a family, of different components, whose changes leave room for a link.
+
+    Nodes with equal counts are compared as one; how many different counts
+    there are depends on the length of the texts, not on the size of the family.
+    """
+    placed = stored(families.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed_changes")
+    main = placed.groupBy("family").agg(F.min_by("component", F.struct("distance", "node")).alias("main"))
+    counts = ["lacks", "adds", "distance"]
+    apart = placed.join(broadcast_up_to(stored(main, "main_components"), 100_000), "family").where("component <> main").drop("main")
+    kinds = lambda rows, c: rows.select("family", *[F.col(x).alias(f"{x}_{c}") for x in counts]).distinct()
+    room = 2 * (100 + percent) * (F.least("lacks_a", "lacks_b") + F.least("adds_a", "adds_b")) >= F.col("distance_a") + F.col("distance_b")
+    alike = stored(kinds(apart, "a").join(kinds(placed, "b"), "family").where(room), "possible_kinds")
+    side = lambda rows, c: rows.select("family", F.col("node").alias(c), F.col("component").alias(f"component_{c}"), *[F.col(x).alias(f"{x}_{c}") for x in counts])
+    found = side(apart, "a").join(alike, ["family", *[f"{x}_a" for x in counts]]).join(side(placed, "b"), ["family", *[f"{x}_b" for x in counts]])
+    return found.where("component_a <> component_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
     """``id, n_shingles, component_id``, one row per row of ``docs``.
 
@@ -230,21 +294,35 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
     pivots = postings.groupBy("shingle").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
     stars = postings.join(pivots, "shingle").where("a < node").select("a", F.col("node").alias("b")).distinct()
+    stars = stored(stars, "stars")
     links = stored(_linked(stars, nodes, percent), "links")
     labels = connected_components(links)
 
-    placed = postings.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    families = large_families(stars, nodes, labels, percent)
+    within = families.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    if not families.isEmpty():
+        centres = stored(families.groupBy("family").agg(F.min_by("node", F.struct("distance", "node")).alias("a")), "centres")
+        near = families.join(broadcast_up_to(centres, 100_000), "family").where("a <> node").select("a", F.col("node").alias("b"))
+        links = stored(links.union(_linked(near, nodes, percent)), "links")
+        labels = stored(connected_components(links), "components")
+        within = stored(possible_pairs(families, labels, percent), "possible_pairs")
+
+    # Pairs within a large family are known; all others are found by common prefix shingles.
+    unit = F.coalesce(F.concat(F.lit("family "), "family"), F.concat(F.lit("node "), "node")).alias("unit")
+    placed = postings.join(labels, "node", "left").join(families.select("node", "family"), "node", "left")
+    placed = placed.withColumns({"component": F.coalesce("component", "node"), "unit": unit}).drop("family")
+    mixed = placed.groupBy("shingle").agg(*[f(c).alias(f"{name}_{c}") for c in ("component", "unit") for name, f in (("low", F.min), ("high", F.max))])
+    mixed = mixed.where("low_component < high_component and low_unit < high_unit")
     open_postings = stored(placed.join(mixed.select("shingle"), "shingle"), "open_postings")
-    side = lambda c: open_postings.select("shingle", F.col("node").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("component", "size", "core_size", "length", "need", "place")])
+    side = lambda c: open_postings.select("shingle", F.col("node").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("component", "unit", "size", "core_size", "length", "need", "place")])
     # What two linked nodes share at least, and at most: given one shared shingle, no more than the shorter parts before and behind it.
     least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
     most = F.least("place_a", "place_b") + F.least(F.col("core_size_a") - F.col("place_a"), F.col("core_size_b") - F.col("place_b"))
-    matches = side("a").join(side("b"), "shingle").where((F.col("component_a") < F.col("component_b")) & (most >= least))
+    matches = side("a").join(side("b"), "shingle").where((F.col("component_a") < F.col("component_b")) & (F.col("unit_a") != F.col("unit_b")) & (most >= least))
     # Given all shared shingles of the prefixes, no more than these and one node's shingles behind its prefix.
     behind = F.greatest(F.col("core_size_a") - F.col("length_a"), F.col("core_size_b") - F.col("length_b"))
     across = matches.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.first(F.greatest(F.least("need_a", "need_b"), least - behind)).alias("need"))
-    more = stored(_linked(across.where("n >= need").select("a", "b"), nodes, percent), "more_links")
+    more = stored(_linked(across.where("n >= need").select("a", "b").union(within), nodes, percent), "more_links")
     labels = stored(connected_components(links.union(more)), "components")
 
     # Members of a node link with each other only if what they share suffices; else a link to another node joins them.
