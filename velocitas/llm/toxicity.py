@@ -14,6 +14,7 @@ its words, tasks remember each word's share.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -73,12 +74,16 @@ def _document_log_odds(total: np.ndarray | float) -> np.ndarray | float:
     return np.log(np.expm1(np.clip(total, 1e-12, 50)))
 
 
-def _telling(words_of: list[np.ndarray], features: list[np.ndarray], toxic: np.ndarray, fitted: np.ndarray, least: float = 5.0) -> np.ndarray:
-    """Which features more toxic documents have than chance allows, by ``least`` standard errors."""
+def _telling(words_of: list[np.ndarray], features: tuple[np.ndarray, np.ndarray], toxic: np.ndarray, fitted: np.ndarray, least: float = 5.0) -> np.ndarray:
+    """Which features more toxic documents have than chance allows, by ``least`` standard errors.
+
+    ``features`` are those of all words in a row, and where each word's begin and end.
+    """
     have = np.zeros((2, FEATURES))
+    flat, ends = features
     for own, label in zip((w for w, f in zip(words_of, fitted) if f), toxic[fitted]):
         if len(own):
-            have[int(label), np.unique(np.concatenate([features[w] for w in np.unique(own)]))] += 1
+            have[int(label), np.unique(np.concatenate([flat[ends[w] : ends[w + 1]] for w in np.unique(own)]))] += 1
     n = np.array([[(~toxic & fitted).sum()], [(toxic & fitted).sum()]])
     share = have.sum(0) / n.sum()
     error = np.sqrt(share * (1 - share) * (1 / n).sum()) + 1e-12
@@ -94,33 +99,38 @@ def fit_on_rows(texts: list[str], toxic: np.ndarray, *, decision: float, steps:
     toxic = toxic.astype(bool)
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(FEATURES, "float32"), 0.0, 50.0 if len(toxic) and toxic.all() else -50.0)
+    # Flat arrays instead of one object per word or sentence: the texts may hold millions of them.
     numbers: dict[str, int] = {}
-    word_at, sentence_at, document_at = [], [], []
+    word_at, sentence_at, document_at, text_ends = array("i"), array("i"), array("i"), array("q")
     for number, text in enumerate(texts):
         for sentence in SENTENCE_ENDS.split(text.lower()):
-            own = [numbers.setdefault(w, len(numbers)) for w in sentence.split()]
-            word_at.append(np.array(own, "int32"))
-            sentence_at.append(len(own))
+            before = len(word_at)
+            word_at.extend(numbers.setdefault(w, len(numbers)) for w in sentence.split())
+            sentence_at.append(len(word_at) - before)
             document_at.append(number)
-    words = np.concatenate(word_at)
-    sentences = np.repeat(np.arange(len(sentence_at), dtype="int32"), sentence_at)
-    documents = np.array(document_at)
-    features = [np.array(_features(w), "int64") for w in numbers]
+        text_ends.append(len(word_at))
+    words, documents = np.frombuffer(word_at, "int32"), np.frombuffer(document_at, "int32")
+    feature_at, feature_ends = array("i"), array("q", [0])
+    for word in numbers:
+        feature_at.extend(_features(word))
+        feature_ends.append(len(feature_at))
+    del numbers
+    feature, ends = np.frombuffer(feature_at, "int32"), np.frombuffer(feature_ends, "int64")
     fitted = np.arange(len(texts)) % 4 != 0
 
-    telling = _telling(np.split(words, np.searchsorted(documents[sentences], np.arange(1, len(texts)))), features, toxic, fitted)
-    features = [f[telling[f]] for f in features]
-    feature_word = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    feature = np.concatenate(features)
-    counts = np.bincount(feature_word, minlength=len(features))[words] > 0
-    words, sentences = words[counts], sentences[counts]
+    telling = _telling(np.split(words, text_ends[:-1]), (feature, ends), toxic, fitted)[feature]
+    n_words = len(ends) - 1
+    feature_word = np.repeat(np.arange(n_words, dtype="int32"), np.diff(ends))[telling]
+    feature = feature[telling]
+    counts = np.bincount(feature_word, minlength=n_words)[words] > 0
+    words, sentences = words[counts], np.repeat(np.arange(len(sentence_at), dtype="int32"), sentence_at)[counts]
 
     weight = np.where(toxic, 0.5 / max(1, (toxic & fitted).sum()), 0.5 / max(1, (~toxic & fitted).sum())) * fitted
     weights, bias = np.zeros(FEATURES), np.array([-3.0])
     moments = [np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)]
 
     def logits() -> np.ndarray:
-        scores = np.bincount(feature_word, weights[feature], len(features))
+        scores = np.bincount(feature_word, weights[feature], n_words)
         return np.bincount(sentences, scores[words], len(documents)) + bias[0]
 
     for step in range(1, steps + 1):
@@ -128,7 +138,7 @@ def fit_on_rows(texts: list[str], toxic: np.ndarray, *, decision: float, steps:
         total = np.bincount(documents, np.logaddexp(0, z), len(texts))
         pull = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-9, 50)), 1.0) * weight
         by_sentence = _logistic(z) * pull[documents]
-        by_word = np.bincount(words, by_sentence[sentences], len(features))
+        by_word = np.bincount(words, by_sentence[sentences], n_words)
         gradient = np.append(np.bincount(feature, by_word[feature_word], FEATURES) + penalty * weights, by_sentence.sum())
         moments[0] += 0.1 * (gradient - moments[0])
         moments[1] += 0.01 * (gradient**2 - moments[1])
