@@ -1,6 +1,7 @@
 """Tokenizing, packing, personal data, secrets, toxicity, URLs and vectors. All texts and numbers are made up for the test."""
 
 import os
+import random
 import re
 
 import numpy as np
@@ -51,6 +52,17 @@ def test_pieces_hold_the_library_ids(spark):
         assert all(r.length == 64 for r in own[1:]) and own[0].length <= 64
 
 
+def test_long_white_space_gives_the_same_ids(monkeypatch):
+    encoder = packing.ByteEncoder(_file("byte_bpe_50k.json"))
+    rng = random.Random(2)
+    texts = ["".join(rng.choice([" ", " ", "\n", "\t", "\xa0", "\x1c", "a", "B.", "7"]) for _ in range(60)) for _ in range(500)]
+    usual = [encoder.encode(text) for text in texts]
+    monkeypatch.setattr(packing, "LONG_BLANK", re.compile(packing.LONG_BLANK.pattern.replace("10000", "2")))
+    assert [encoder.encode(text) for text in texts] == usual
+    monkeypatch.undo()
+    assert len(encoder.encode("a" + " " * 1_000_000 + "b")) > 0
+
+
 @pytest.mark.parametrize("lengths", [[5] * 7, [12], [7, 7, 7], list(range(1, 12)) * 9])
 def test_packing_fills_without_gaps(spark, lengths):
     pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "id long, length long")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -34,6 +35,9 @@ PIECES = "id long, piece int, start long, length long, ids binary"
 # The split pattern of the byte-level tokenizer.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Runs of white space that are too long for that pattern, which backtracks over them.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 class ByteEncoder:
     """Texts to ids of a byte-level BPE tokenizer file, as little-endian unsigned 32-bit numbers.
@@ -50,6 +54,7 @@ class ByteEncoder:
         special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         ranks = {bytes(byte_of[c] for c in t): i for t, i in parsed["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.blank = tiktoken.Encoding("blank", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
         self.whole = ["  ", "\n\n", "\n ", " \n", *special]
         encode = self._encode
 
@@ -61,7 +66,15 @@ class ByteEncoder:
         self.chunks = Chunks()
 
     def _encode(self, text: str) -> bytes:
-        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+        ids, at = array("I"), 0
+        for run in LONG_BLANK.finditer(text):
+            # A run is one unit, but for its last character if a word follows.
+            end = run.end() - (run.end() < len(text))
+            ids.extend(self.encoding.encode(text[at : run.start()], allowed_special="all"))
+            ids.extend(self.blank.encode(text[run.start() : end]))
+            at = end
+        ids.extend(self.encoding.encode(text[at:], allowed_special="all"))
+        return ids.tobytes()
 
     def encode(self, text: str) -> bytes:
         if any(part in text for part in self.whole) or not text.replace("\n", "").isprintable():
