@@ -136,10 +136,6 @@ def _shingled(words: int):
     return run
 
 
-def _sorted_prints(chunk: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(_unpacked(b"".join(chunk["shingles"])) << np.uint64(16), return_counts=True)
-
-
 def _messages(owners: int, drop: int):
     """``drop`` low bits of a hash are not sent: rare shingles may then seem shared, which only costs time."""
 
