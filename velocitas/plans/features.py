@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocitas.columns import COMPONENTS, FEATURE_TABLE_COLUMNS, MODEL_FEATURES, WEEK
+from velocitas.columns import COMPONENTS, MODEL_FEATURES, WEEK
 from velocitas.operators.features import build_features, feature_array
 from velocitas.functions.time import ntz_literal
 from velocitas.operators.velocity import velocity_features
