@@ -112,6 +112,18 @@ def test_toxicity_learns_from_document_labels(spark):
         assert [s.sentence for s in r.toxicity.sentences] == (["you grumblefoo."] if toxic else [])
 
 
+def test_long_clean_texts_are_not_toxic():
+    rng = np.random.default_rng(4)
+    words = [a + b for a in "ba ke lo mi nu ra se to".split() for b in "lan mer dis fot gur pek".split()]
+    calm = lambda n: " ".join(" ".join(rng.choice(words, 6)) + "." for _ in range(n))
+    toxic = np.arange(400) % 4 == 0
+    texts = [calm(rng.integers(1, 12)) + " You grumblefoo." * int(t) for t in toxic]
+    model = toxicity.fit_on_rows(texts, toxic, decision=0.7)
+    score = lambda text: model.score(text, model.word_scores())[0]
+    assert max(score(calm(n)) for n in (1, 10, 100, 5000)) < 0.7
+    assert score(calm(2500) + " You grumblefoo. " + calm(2500)) >= 0.7
+
+
 def test_urls(spark):
     rules = [url_filter.Rule("net", "/", "block"), url_filter.Rule("a.net", "/en/", "allow")]
     urls = [None, "nothing", "http://X.a.NET/en/1?q", "http://ba.net/en/1", "http://net", "ftp://a.net/EN/#x", *[f"http://good.a.net/en/{i}" for i in range(50)], *[f"http://bad.net/buy/{i}" for i in range(50)], "http://good.org/en/7", "http://bad.org/buy/7"]
@@ -144,3 +156,31 @@ def test_neighbours_match_brute_force(spark):
         want = np.lexsort([np.arange(600), -np.round(score, 12)])[:5]
         hits += len({r.vec_id for r in found if r.query_id == q} & set(want.tolist()))
     assert len(found) == 60 and hits >= 54
+
+
+def _ranks(found):
+    return {q: sorted(r.rank for r in found if r.query_id == q) for q in {r.query_id for r in found}}
+
+
+def test_lonely_vectors_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(6)
+    # One dense cluster, and single vectors far from it and from each other.
+    table = np.concatenate([[1.0] + [0.0] * 15 + 0.05 * rng.normal(size=(1500, 16)), np.eye(16)[1:], -np.eye(16)])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_neighbours(rows, "vec_id % 50 = 0 or vec_id >= 1500", recall=0.5).collect()
+    assert _ranks(found) == {q: [1, 2, 3, 4, 5] for q in [*range(0, 1500, 50), *range(1500, 1531)]}
+
+
+def test_blocks_of_queries_and_vectors_give_the_same_neighbours(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 6)))], "vec_id long, embedding array<double>")
+    whole = vector_search.nearest_neighbours(rows, "vec_id % 3 = 0").collect()
+    monkeypatch.setattr(vector_search, "BLOCK", 20)
+    assert sorted(vector_search.nearest_neighbours(rows, "vec_id % 3 = 0").collect()) == sorted(whole)
+
+
+def test_vectors_without_queries_or_rows(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    assert vector_search.nearest_neighbours(rows, "vec_id = 7").count() == 0
+    assert vector_search.nearest_neighbours(rows.where("vec_id > 2"), "vec_id = 1").count() == 0
+    assert _ranks(vector_search.nearest_neighbours(rows, "vec_id = 1").collect()) == {1: [1]}

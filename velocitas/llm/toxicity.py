@@ -4,6 +4,8 @@ Only documents carry labels.  A sentence's score is a logistic function of its
 words; a document is toxic if any sentence is, so its score is the noisy-or of
 its sentences, ``1 - product(1 - score)``.  Training fits the sentence model
 through that formula, which tells it which sentences earn a document its label.
+What nearly every sentence of clean documents reaches is background: it enters
+as an average, so that long documents don't look toxic for their length.
 
 A word counts by itself and by its four- and five-letter parts, so inflected
 forms share what was learned.  Only parts that toxic documents have clearly more
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 FEATURES = 1 << 18
 CACHED_WORDS = 500_000
 SENTENCE_ENDS = re.compile(r"(?<=[.!?])\s|\n")
+BACKGROUND = 0.9999  # share of clean documents' sentences that are background
 EDGES = ".,;:!?\"'()[]{}<>*#$%&|-_"
 
 
@@ -40,11 +43,15 @@ def _features(word: str) -> list[int]:
 
 @dataclass
 class ToxicityModel:
-    """``weights`` of the word features, the ``bias`` of a sentence, and the ``shift`` of a document's log-odds."""
+    """``weights`` of the word features, the ``bias`` of a sentence, and the ``shift`` of a document's log-odds.
+
+    Up to ``background``, a sentence's -log(1 - score) is averaged instead of summed.
+    """
 
     weights: np.ndarray
     bias: float
     shift: float = 0.0
+    background: float = 0.0
 
     def word_scores(self) -> dict[str, float]:
         weights = self.weights
@@ -60,7 +67,7 @@ class ToxicityModel:
         """The document's score, and its sentences with a score of at least one half."""
         sentences = SENTENCE_ENDS.split(text.lower())
         logits = np.array([sum(map(words.__getitem__, s.split())) for s in sentences]) + self.bias
-        odds = _document_log_odds(np.logaddexp(0, logits).sum()) + self.shift
+        odds = _document_log_odds(logits, np.zeros(len(logits), int), 1, self.background)[0] + self.shift
         worst = np.flatnonzero(logits + self.shift >= 0)
         return float(_logistic(odds)), [(sentences[i], float(_logistic(logits[i] + self.shift))) for i in worst]
 
@@ -69,8 +76,11 @@ def _logistic(x: np.ndarray | float) -> np.ndarray | float:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def _document_log_odds(total: np.ndarray | float) -> np.ndarray | float:
-    """Log-odds of the noisy-or, from the sum of -log(1 - score) over the sentences."""
+def _document_log_odds(logits: np.ndarray, documents: np.ndarray, count: int, background: float) -> np.ndarray:
+    """Log-odds of each document's noisy-or over its sentences, with their ``background`` averaged."""
+    sums = np.logaddexp(0, logits)  # -log(1 - score)
+    usual = np.minimum(sums, background)
+    total = np.bincount(documents, sums - usual, count) + np.bincount(documents, usual, count) / np.bincount(documents, minlength=count)
     return np.log(np.expm1(np.clip(total, 1e-12, 50)))
 
 
@@ -93,7 +103,7 @@ def _telling(words_of: list[np.ndarray], features: tuple[np.ndarray, np.ndarray]
 def fit_on_rows(texts: list[str], toxic: np.ndarray, *, decision: float, steps: int = 200, rate: float = 0.05, penalty: float = 1e-4) -> ToxicityModel:
     """Fit by gradient descent (Adam) on whole documents, weighting both labels alike.
 
-    Every fourth document is kept back to set the shift: there the score
+    Every fourth document of each label is kept back to set the shift: there the score
     ``decision`` separates the labels with the fewest weighted errors.
     """
     toxic = toxic.astype(bool)
@@ -116,7 +126,7 @@ def fit_on_rows(texts: list[str], toxic: np.ndarray, *, decision: float, steps:
         feature_ends.append(len(feature_at))
     del numbers
     feature, ends = np.frombuffer(feature_at, "int32"), np.frombuffer(feature_ends, "int64")
-    fitted = np.arange(len(texts)) % 4 != 0
+    fitted = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % 4 != 0
 
     telling = _telling(np.split(words, text_ends[:-1]), (feature, ends), toxic, fitted)[feature]
     n_words = len(ends) - 1
@@ -146,7 +156,9 @@ def fit_on_rows(texts: list[str], toxic: np.ndarray, *, decision: float, steps:
         weights -= change[:-1]
         bias -= change[-1]
 
-    odds = _document_log_odds(np.bincount(documents, np.logaddexp(0, logits()), len(texts)))
+    z = logits()
+    background = float(np.quantile(np.logaddexp(0, z[~toxic[documents]]), BACKGROUND))
+    odds = _document_log_odds(z, documents, len(texts), background)
     held = ~fitted if (toxic & ~fitted).any() and (~toxic & ~fitted).any() else np.ones(len(texts), bool)
     order = np.argsort(odds[held])
     sorted_odds, labels = odds[held][order], toxic[held][order]
@@ -154,7 +166,7 @@ def fit_on_rows(texts: list[str], toxic: np.ndarray, *, decision: float, steps:
     best = np.flatnonzero(errors <= errors.min() + 1e-9)
     edges = np.concatenate([[sorted_odds[0] - 1], sorted_odds, [sorted_odds[-1] + 1]])
     cut = (edges[best[0]] + edges[best[-1] + 1]) / 2
-    return ToxicityModel(weights.astype("float32"), float(bias[0]), float(np.log(decision / (1 - decision)) - cut))
+    return ToxicityModel(weights.astype("float32"), float(bias[0]), float(np.log(decision / (1 - decision)) - cut), background)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic", decision: float = 0.7, sample: int = 4000) -> ToxicityModel:

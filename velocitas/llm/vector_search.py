@@ -7,8 +7,8 @@ cluster seen so far, which ranks the leaves.  How many leaves to visit is
 calibrated: for some queries the true neighbours among all vectors are found,
 and visits widen until the wanted share of them lies in visited leaves.
 
-Leaves are searched in blocks of ``BLOCK`` vectors, so a leaf that holds a
-third of all vectors is spread over many tasks.
+Leaves are searched in blocks of at most about ``BLOCK`` vectors and as many
+queries, so a leaf that holds a third of all vectors is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocitas.llm.common import stored
 
 BLOCK = 20_000
 FOUND = "query_id long, vec_id long, score double"
+NEAREST = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass
@@ -84,13 +85,14 @@ def leaf_of(tree: Node, vectors: np.ndarray) -> np.ndarray:
     return leaves
 
 
-def best_leaves(tree: Node, query: np.ndarray, count: int) -> list[int]:
-    """The first ``count`` leaves in best-bin-first order."""
-    queue, order, leaves = [(0.0, 0, tree)], 0, []
-    while queue and len(leaves) < count:
+def best_leaves(tree: Node, query: np.ndarray, count: int, sizes: dict[int, int], least: int) -> list[int]:
+    """The first ``count`` leaves in best-bin-first order, and more until they hold ``least`` vectors."""
+    queue, order, leaves, held = [(0.0, 0, tree)], 0, [], 0
+    while queue and (len(leaves) < count or held < least):
         _, _, node = heapq.heappop(queue)
         if node.centers is None:
             leaves.append(node.leaf)
+            held += sizes.get(node.leaf, 0)
             continue
         for distance, child in zip(1 - node.centers @ query, node.children):
             order += 1
@@ -131,6 +133,11 @@ def _search(vectors: DataFrame, queries: DataFrame, keys: list[str], k: int) ->
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _blocks(sizes: dict[int, int]) -> Column:
+    """The number of blocks for the rows of column ``leaf``; null for leaves without any."""
+    return F.element_at(F.create_map(*[F.lit(x) for leaf, n in sizes.items() for x in (leaf, math.ceil(n / BLOCK))]), F.col("leaf"))
+
+
 def nearest_neighbours(
     embeddings: DataFrame, is_query: str, *, key: str = "vec_id", vector: str = "embedding", k: int = 5, recall: float = 0.98, sample: int = 20_000, trials: int = 200
 ) -> DataFrame:
@@ -139,7 +146,8 @@ def nearest_neighbours(
     Queries are the rows that fit the SQL condition ``is_query``; every other
     row is a candidate.  The score is the cosine in double precision.  Vectors
     that are null, zero, or hold null or non-finite numbers take no part, nor
-    do those with another number of dimensions than most.  The tree is fitted
+    do those with another number of dimensions than most.  Each query gets ``k``
+    rows, or one for every other vector if there are fewer.  The tree is fitted
     on ``sample`` vectors, visits on ``trials`` queries, both chosen by hash.
     """
     spark = embeddings.sparkSession
@@ -149,7 +157,7 @@ def nearest_neighbours(
     ).select(F.col(key).cast("long").alias("vec_id"), values.alias("vector"), F.coalesce(F.expr(is_query), F.lit(False)).alias("is_query"))
     common = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if common is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return spark.createDataFrame([], NEAREST)
     usable = usable.where(F.size("vector") == common["n"])
     by_hash = [F.xxhash64("vec_id"), F.col("vec_id")]
     chosen = usable.orderBy(*by_hash).limit(sample).select("vector").toPandas()
@@ -161,17 +169,16 @@ def nearest_neighbours(
         for batch in batches:
             yield pd.Series(leaf_of(shared.value, _units(np.stack(batch.to_numpy()))) if len(batch) else [], dtype="int32")
 
+    placed = stored(usable.withColumn("leaf", leaf("vector")), "leaves")
+    sizes = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}
+
     def visited(count: int):
         @F.pandas_udf("array<int>")
         def visit(batch: pd.Series) -> pd.Series:
-            return pd.Series([best_leaves(shared.value, v / np.linalg.norm(v), count) for v in batch])
+            return pd.Series([best_leaves(shared.value, v / np.linalg.norm(v), count, sizes, k + 1) for v in batch])
 
         return visit
 
-    placed = stored(usable.withColumn("leaf", leaf("vector")), "leaves")
-    sizes = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}
-    blocks = F.element_at(F.create_map(*[F.lit(x) for leaf_, n in sizes.items() for x in (leaf_, math.ceil(n / BLOCK))]), F.col("leaf"))
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
     queries = placed.where("is_query").select(F.col("vec_id").alias("query_id"), "vector")
 
     # Which visit of each trial query meets each of its true neighbours.
@@ -183,6 +190,14 @@ def nearest_neighbours(
     visits = [r["visit"] for r in truth.join(placed.select("vec_id", "leaf"), "vec_id").join(order, ["query_id", "leaf"]).select("visit").collect()]
     width = 1 + int(np.quantile(visits, recall, method="higher")) if visits else leaves
 
-    asked = queries.withColumn("leaf", F.explode(visited(width)("vector"))).where(F.col("leaf").isin([*sizes]))
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return _search(placed.select("vec_id", "vector", "leaf", "block"), asked, ["leaf", "block"], k)
+    asked = stored(queries.withColumn("leaves", visited(width)("vector")), "asked").withColumn("leaf", F.explode("leaves")).drop("leaves")
+    asked = asked.where(F.col("leaf").isin([*sizes]))
+    visitors = {r["leaf"]: r["count"] for r in asked.groupBy("leaf").count().collect()}
+    if not visitors:
+        return spark.createDataFrame([], NEAREST)
+    # Every block of a leaf's vectors meets every block of the queries that visit it.
+    own = lambda key_, blocks: F.pmod(F.xxhash64(key_), blocks).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), blocks - 1))
+    in_blocks = placed.select("vec_id", "vector", "leaf", own("vec_id", _blocks(sizes)).alias("block"), every(_blocks(visitors)).alias("query_block"))
+    asked = asked.select("query_id", "vector", "leaf", every(_blocks(sizes)).alias("block"), own("query_id", _blocks(visitors)).alias("query_block"))
+    return _search(in_blocks, asked, ["leaf", "block", "query_block"], k)
