@@ -19,8 +19,10 @@ import json
 import os
 import tempfile
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,7 @@ from velocitas.llm.common import stored
 WORD_END = "</w>"
 OUTPUT_ROWS = 250
 CACHED_CHUNKS = 200_000
+CHUNK_END = b"\xff" * 4  # ids stay below 2^24, so their last byte is 0
 
 # How the tokenizer splits normalized text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -81,7 +84,8 @@ class PairMerger:
         if not words:
             return []
         ranks = np.array(self.encoding.encode_ordinary("\n".join(words) + "\n"))
-        return np.split(self.ids_of[ranks], np.flatnonzero(self.ends[ranks])[:-1] + 1)
+        ids, ends = self.ids_of[ranks], (np.flatnonzero(self.ends[ranks]) + 1).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def compile_lexicon(entries: dict[bytes, Sequence[int]]) -> np.ndarray:
@@ -156,7 +160,9 @@ class Lexicon:
             place += 1
             active = active[hit & (lengths[active] > place)]
         known = (state >= 0) & (self.final[state] == 1)
-        return [self.ids[self.ends[n] : self.ends[n + 1]] if k else None for k, n in zip(known, number)]
+        number[~known] = 0
+        starts, ends = self.ends[number].tolist(), self.ends[number + 1].tolist()
+        return [self.ids[a:b] if k else None for k, a, b in zip(known.tolist(), starts, ends)]
 
 
 class WordSplitter:
@@ -166,7 +172,7 @@ class WordSplitter:
         self.json = tokenizer_json
         self.special = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.words = regex.compile(WORDS)
+        self.words = regex.compile(r"\n|(?<= )[^\n]+|" + WORDS)
         self.bytes = {c: b for b, c in byte_alphabet().items()}
         self.library: Tokenizer | None = None
 
@@ -184,8 +190,9 @@ class WordSplitter:
         words = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
         return [" " + bytes(self.bytes[c] for c in w).decode() for w, _ in words]
 
-    def words_of(self, chunk: str) -> list[str]:
-        return [chunk[1:]] if chunk[0] == " " else self.words.findall(chunk)
+    def words_of(self, chunks: Iterable[str]) -> list[str]:
+        """The words of all chunks that aren't special tokens, in one list; a line break follows those of each chunk."""
+        return self.words.findall("".join([c + "\n" for c in chunks]))
 
 
 def _count_words(tokenizer_json: str):
@@ -193,11 +200,16 @@ def _count_words(tokenizer_json: str):
         splitter, chunks = WordSplitter(tokenizer_json), Counter()
 
         def flushed() -> pd.DataFrame:
-            words: Counter = Counter()
-            for chunk, n in chunks.items():
-                if chunk not in splitter.special:
-                    for word in splitter.words_of(chunk):
-                        words[word] += n
+            words: defaultdict[str, int] = defaultdict(int)
+            for special in splitter.special:
+                chunks.pop(special, None)
+            counts = iter([*chunks.values(), 0])
+            n = next(counts)
+            for word in splitter.words_of(chunks):
+                if word == "\n":
+                    n = next(counts)
+                else:
+                    words[word] += n
             chunks.clear()
             return pd.DataFrame({"word": pd.Series(list(words), dtype="object"), "n": pd.Series(list(words.values()), dtype="int64")})
 
@@ -240,31 +252,37 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str, lexicon: Lexicon):
         self.splitter, self.merger, self.lexicon = WordSplitter(tokenizer_json), PairMerger(tokenizer_json), lexicon
-        self.known: dict[str, bytes] = {}
+        self.special = {token: number.to_bytes(4, "little") for token, number in self.splitter.special.items()}
+        self.known = dict(self.special)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         split = [self.splitter.chunks(t) for t in texts]
         if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
-        new = list({c for chunks in split for c in chunks if c not in self.known})
-        words = [[] if c in self.splitter.special else self.splitter.words_of(c) for c in new]
-        distinct = list({w for own in words for w in own})
+            self.known = dict(self.special)
+        new = list(set(chain.from_iterable(split)) - self.known.keys())
+        words = self.splitter.words_of(new)
+        distinct = list({*words} - {"\n"})
         ids = {w: found.tobytes() for w, found in zip(distinct, self.lexicon.find([w.encode() for w in distinct])) if found is not None}
         unseen = [w for w in distinct if w not in ids]
         ids |= {w: own.tobytes() for w, own in zip(unseen, self.merger.ids(unseen))}
-        for chunk, own in zip(new, words):
-            special = self.splitter.special.get(chunk)
-            self.known[chunk] = b"".join(map(ids.__getitem__, own)) if special is None else special.to_bytes(4, "little")
+        ids["\n"] = CHUNK_END
+        self.known.update(zip(new, b"".join(map(ids.__getitem__, words)).split(CHUNK_END)))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
 
 
+@lru_cache(maxsize=1)
+def _shared_encoder(tokenizer_json: str, lexicon: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs one after another."""
+    return WordEncoder(tokenizer_json, Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r")))
+
+
 def _replaced(df: DataFrame, column: str, kind: T.DataType) -> T.StructType:
     return T.StructType([f for f in df.schema.fields if f.name.lower() != column.lower()] + [T.StructField(column, kind)])
 
 
 def _encoding(tokenizer_json: str, lexicon: str, text: str, ids: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_json, Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r")))
+        encoder = _shared_encoder(tokenizer_json, lexicon)
         for batch in batches:
             for start in range(0, len(batch), OUTPUT_ROWS):
                 part = batch.iloc[start : start + OUTPUT_ROWS]
