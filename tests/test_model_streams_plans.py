@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from velocitas.columns import MODEL_FEATURES
+from velocitas.operators import boosting
 from velocitas.operators import model as M
 from velocitas.operators.evaluation import roc_auc
 from velocitas.operators.features import build_features
@@ -50,6 +51,25 @@ def test_early_stopping_curve(training):
     assert len(M.gbt_stage(final).trees) == best
 
 
+def test_every_round_is_fitted_once(training, monkeypatch):
+    _, train, validation, _, (_, curve, *_rest) = training
+    grown, grow = [], boosting.grow
+    monkeypatch.setattr(boosting, "grow", lambda *args, **kwargs: grown.append(grow(*args, **kwargs)) or grown[-1])
+    settings = M.BoostingSettings(max_rounds=24, first_fit_rounds=2, patience=4)
+    _, again, _, _, stop = M.fit_with_early_stopping(train.repartition(3), validation, settings)
+    assert len(grown) == stop
+    # Neither the steps in which rounds are added nor the order of the rows change the trees.
+    auc = lambda found: [r["validation_auc"] for r in found.orderBy("round").limit(stop).collect()]
+    assert auc(again) == auc(curve)[: len(auc(again))]
+
+
+def test_curve_is_that_of_the_saved_trees(training):
+    _, _, validation, _, (final, curve, best, *_rest) = training
+    found = {r["round"]: r[1:] for r in curve.collect()}
+    saved = M.validation_curve(final, validation).collect()
+    assert len(saved) == best and all(found[r["round"]] == pytest.approx(r[1:], rel=1e-9) for r in saved)
+
+
 def test_staged_margins_match_model_probability(training):
     _, _, validation, _, (final, *_rest) = training
     k = len(M.gbt_stage(final).trees)
