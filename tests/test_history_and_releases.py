@@ -1,6 +1,7 @@
 """Features from history, decisions that are made once, and results that become current together."""
 
 import datetime as dt
+import os
 import shutil
 
 import pytest
@@ -102,7 +103,9 @@ def test_each_transaction_is_decided_once(spark, sf001, tmp_path, monkeypatch):
 
 def test_failed_retraining_leaves_everything_in_use(spark, data_root, sf001, tmp_path):
     tables, root = str(tmp_path / "tables"), str(tmp_path / "service")
-    shutil.copytree(f"{data_root}/sf0.001", tables)
+    # The stored tables may be read-only, and so their copies.
+    shutil.copytree(f"{data_root}/sf0.001", tables, copy_function=shutil.copyfile, ignore=shutil.ignore_patterns("card_export.parquet"))
+    os.chmod(tables, 0o755)
     shutil.copy(f"{sf001}/card_export.parquet", f"{tables}/card_export.parquet")
     report = retrain.retrain_from_export(spark, tables, output=root, settings=FEW_ROUNDS).first()
     export = spark.read.parquet(f"{sf001}/card_export.parquet")
