@@ -1,9 +1,11 @@
 """Model fit and staged evaluation, stream restarts, and physical plan shape."""
 
+import gc
 import math
 import os
 import shutil
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
@@ -63,6 +65,23 @@ def test_every_round_is_fitted_once(training, monkeypatch):
     assert auc(again) == auc(curve)[: len(auc(again))]
 
 
+def test_children_too_small_to_split_need_no_job(spark, monkeypatch):
+    bins = np.repeat(np.array([[0, 1]], dtype="uint8"), 25, axis=1)
+    label = bins[0].astype(float)
+    state = spark.sparkContext.parallelize([(bins, label, np.ones(50), np.zeros(50))], 1)
+    asked, sums = [], boosting._sums
+    monkeypatch.setattr(boosting, "_sums", lambda *args: asked.append(args[2]) or sums(*args))
+    tree = boosting.grow(state, np.array([0]), 2.0**-40, depth=6, least_rows=20, penalty=1.0, rate=0.05)
+    assert asked == [[0]] and tree.depth == 1
+    assert tree.values[1] < 0 < tree.values[2] and list(np.unique(tree.leaf_of(bins))) == [1, 2]
+
+
+def test_workers_do_not_collect_loaded_modules_after_each_task(spark):
+    block = np.zeros((1, 3), dtype="uint8"), np.zeros(3), np.ones(3), np.zeros(3)
+    state = spark.sparkContext.parallelize([block], 1).map(boosting._advance(boosting.Tree()))
+    assert state.map(lambda _: gc.get_freeze_count()).first() > 0
+
+
 def test_curve_is_that_of_the_saved_trees(training):
     _, _, validation, _, (final, curve, best, *_rest) = training
     found = {r["round"]: r[1:] for r in curve.collect()}
