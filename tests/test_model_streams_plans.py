@@ -76,6 +76,18 @@ def test_children_too_small_to_split_need_no_job(spark, monkeypatch):
     assert tree.values[1] < 0 < tree.values[2] and list(np.unique(tree.leaf_of(bins))) == [1, 2]
 
 
+def test_tasks_are_prepared_once_per_tree(spark, monkeypatch):
+    bins = np.arange(80, dtype="uint8")[None]
+    label = (bins[0] // 10 % 2).astype(float)
+    state = spark.sparkContext.parallelize([(bins, label, np.ones(80), np.zeros(80))], 1)
+    prepared, asked, summing, sums = [], [], boosting._summing, boosting._sums
+    monkeypatch.setattr(boosting, "_summing", lambda *args: prepared.append(args) or summing(*args))
+    monkeypatch.setattr(boosting, "_sums", lambda *args: asked.append(args[2]) or sums(*args))
+    tree = boosting.grow(state, np.array([0]), 2.0**-40, depth=4, least_rows=5, penalty=1.0, rate=0.05)
+    assert len(prepared) == 1 and len(asked) > 1 and tree.depth > 1
+    assert spark.sparkContext.getLocalProperty(boosting.WANTED) is None
+
+
 def test_workers_do_not_collect_loaded_modules_after_each_task(spark):
     block = np.zeros((1, 3), dtype="uint8"), np.zeros(3), np.ones(3), np.zeros(3)
     state = spark.sparkContext.parallelize([block], 1).map(boosting._advance(boosting.Tree()))
