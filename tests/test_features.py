@@ -12,7 +12,7 @@ from tests.compare import assert_same, duck
 from velocitas.operators.features import build_features
 from velocitas.operators.velocity import velocity_features
 from velocitas.plans import features
-from velocitas.sources.features import read_feature_table
+from velocitas.sources.features import read_feature_table, write_by_day
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -130,6 +130,18 @@ def test_period_refresh_follows_deleted_transactions(spark, sf001, tmp_path):
     assert before.filter(gone).count() > 0
 
 
+def test_features_are_computed_once_for_the_table(spark, sf001, tmp_path):
+    rows = build_features(spark.read.parquet(f"{sf001}/transactions_raw.parquet")).localCheckpoint()
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(amount):
+        computed.add(1)
+        return amount
+
+    write_by_day(rows.withColumn("amount", F.udf(counted, "double")("amount")), str(tmp_path / "table"))
+    assert computed.value == rows.count()
+
+
 def test_build_fails_on_empty_table(spark, tmp_path):
     empty = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/transactions_raw.parquet").limit(0)
     empty.write.parquet(str(tmp_path / "transactions_raw.parquet"))
