@@ -117,3 +117,19 @@ def test_binned_auc_is_close_to_exact(spark, sf001):
     binned = E.roc_auc_binned(rows).first()
     assert (binned["n_pos"], binned["n_neg"]) == (exact["n_pos"], exact["n_neg"])
     assert abs(binned["roc_auc"] - exact["roc_auc"]) <= 0.01
+
+
+def test_few_rows_are_ordered_in_few_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        df = spark.range(1000).select((999 - F.col("id")).alias("id"), (F.col("id") < 300).alias("k"), F.lit(1).alias("v"))
+        run = ordered_running(df, ["k", "id"], sums=["v"], segment=["k"], few_segments=True)
+        rows = run.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len({r["task"] for r in rows}) <= 8
+    own = {False: 0, True: 0}
+    for i, r in enumerate(sorted(rows, key=lambda r: (r["k"], r["id"])), 1):
+        own[r["k"]] += 1
+        assert (r["_pos"], r["_seg_pos"], r["_cum_v"], r["_seg_n"]) == (i, own[r["k"]], own[r["k"]], 300 if r["k"] else 700)
